@@ -251,3 +251,66 @@ def unknown_team_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def team_standings(spark: SparkSession, tables: str) -> DataFrame:
     return teams.team_standings(_t(spark, tables, "game_log"), _t(spark, tables, "teams"))
+
+
+# --- streams ----------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    return storage.new_work_dir(spark, label)
+
+
+def stream_player_stats(spark: SparkSession, tables: str) -> DataFrame:
+    from courtstats.sources.tables import stream_table
+    from courtstats.streaming import extracts as s
+
+    table = s.stream_player_stats(stream_table(spark, tables, "totals_extract"), _stream_root(spark, "stream-stats"))
+    return table.read().select(*CURATED_STATS_COLUMNS)
+
+
+def stream_player_metadata(spark: SparkSession, tables: str) -> DataFrame:
+    from courtstats.sources.tables import stream_table
+    from courtstats.streaming import extracts as s
+
+    table = s.stream_player_metadata(stream_table(spark, tables, "profile_extract"), _stream_root(spark, "stream-metadata"))
+    return table.read().select(*profiles.METADATA_COLUMNS)
+
+
+def _feed_stream(spark: SparkSession, tables: str, view: str | None, label: str) -> DataFrame:
+    from courtstats.sources.tables import stream_table
+    from courtstats.streaming import feed as s
+
+    views = {view} if view else set()
+    out = s.maintain_feed_tables(stream_table(spark, tables, "game_log"), _stream_root(spark, label), views)
+    return out.latest(view or s.CURRENT)
+
+
+def stream_game_log_current(spark: SparkSession, tables: str) -> DataFrame:
+    return _feed_stream(spark, tables, None, "stream-current")
+
+
+def stream_season_totals(spark: SparkSession, tables: str) -> DataFrame:
+    return _feed_stream(spark, tables, "season_totals", "stream-totals")
+
+
+def stream_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return _feed_stream(spark, tables, "quarantine", "stream-quarantine")
+
+
+def stream_team_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return _feed_stream(spark, tables, "team_scores", "stream-team-scores")
+
+
+def stream_arrivals_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    from courtstats.sources.tables import stream_table
+    from courtstats.streaming import feed as s
+
+    return s.arrivals_by_hour(stream_table(spark, tables, "game_log"), _stream_root(spark, "stream-arrivals"))
+
+
+def stream_object_routing(spark: SparkSession, tables: str) -> DataFrame:
+    from courtstats.sources.tables import stream_table
+    from courtstats.streaming import events as s
+
+    out = s.route_stream(stream_table(spark, tables, "object_events"), _stream_root(spark, "stream-routing"))
+    return out.latest(s.ROUTED).select(*s.ROUTED_COLUMNS)

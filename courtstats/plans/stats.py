@@ -85,32 +85,48 @@ def staged_extract_ids(spark: SparkSession, path: str, extract_col: str = "extra
     return sorted(int(n[len(prefix):]) for n in storage.list_children(spark, path) if n.startswith(prefix))
 
 
-def write_all_versions(
-    staged: DataFrame, table: SnapshotTable, ids: list[int], key: str = "player_id", extract_col: str = "extract_id"
+def write_versions(
+    staged: DataFrame,
+    table: SnapshotTable,
+    ids: list[int],
+    base: DataFrame | None = None,
+    base_version: int | None = None,
+    key: str = "player_id",
+    extract_col: str = "extract_id",
 ) -> None:
     """Write versions ``ids`` of the table in one job.
 
-    A staged row of extract ``e`` is the stored row for its key in every version
-    from ``e`` up to (not including) the next extract that carries the key; a
-    NULL-key row stays in every later version.  Exploding rows over those
-    versions yields exactly the rows of all versions, written partitioned by
-    ``snapshot_id``.  The per-key window holds at most one row per extract.
+    ``base`` is the stored version ``base_version`` the extracts apply to (none
+    for an empty table).  A row of extract ``e`` is the stored row of its key in
+    every version from ``e`` up to (not including) the next extract that carries
+    the key; a NULL-key row stays in every later version.  Exploding rows over
+    those versions yields exactly the rows of all versions, written partitioned
+    by ``snapshot_id``.  Only the written versions' folders are replaced
+    (dynamic partition overwrite), so a replay after a failure rewrites them
+    whole; each is marked complete afterwards.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy(extract_col)
-    nxt = F.when(F.col(key).isNull(), F.lit(None)).otherwise(F.lead(extract_col).over(w))
-    all_ids = F.array(*[F.lit(int(i)).cast("bigint") for i in ids])
-    with_next = staged.withColumn("_next", nxt)
-    versions = F.filter(
-        all_ids, lambda v: (v >= F.col(extract_col)) & (F.col("_next").isNull() | (v < F.col("_next")))
+    from courtstats.plans.versions import version_rows
+
+    rows = staged
+    if base is not None:
+        rows = base.select(F.lit(base_version).cast("bigint").alias(extract_col), *staged.drop(extract_col).columns).unionByName(staged)
+    exploded = version_rows(rows, ids, key, extract_col).drop(extract_col).withColumnRenamed("version", "snapshot_id")
+    (
+        exploded.repartition("snapshot_id", key)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_id")
+        .parquet(table.root)
     )
-    rows = with_next.select("*", F.explode(versions).alias("snapshot_id")).drop(extract_col, "_next")
-    rows.repartition("snapshot_id", key).write.mode("errorifexists").partitionBy("snapshot_id").parquet(table.root)
     for v in ids:
         _mark_complete(table, v)
 
 
+def write_all_versions(staged: DataFrame, table: SnapshotTable, ids: list[int]) -> None:
+    """All versions of a table built from an empty start."""
+    write_versions(staged, table, ids)
+
+
 def _mark_complete(table: SnapshotTable, version: int) -> None:
     spark = table.spark
     jvm = spark.sparkContext._jvm
@@ -119,6 +135,22 @@ def _mark_complete(table: SnapshotTable, version: int) -> None:
     fs.create(p, True).close()
 
 
+def apply_extracts(table: SnapshotTable, staged: DataFrame, ids: list[int], extract_col: str = "extract_id") -> list[int]:
+    """Apply staged extracts ``ids`` to the newest stored version below them,
+    writing one version each.  Versions already stored are skipped (a replay);
+    an extract older than a stored version is an error.  Returns the ids written."""
+    stored = table.versions()
+    todo = sorted(i for i in ids if i not in set(stored))
+    if not todo:
+        return []
+    if stored and stored[-1] > todo[0]:
+        raise ValueError(f"extract {todo[0]} arrived after version {stored[-1]} was applied")
+    base_version = table.latest_version(below=todo[0])
+    base = table.read(base_version) if base_version is not None else None
+    write_versions(staged.where(F.col(extract_col).isin(todo)), table, todo, base, base_version, extract_col=extract_col)
+    return todo
+
+
 def apply_extract(table: SnapshotTable, increment: DataFrame, version: int, key: str = "player_id") -> None:
     """Write version ``version`` as the newest version below it upserted with
     ``increment``.  Replaying the same version rewrites the same rows."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -15,15 +16,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, root: str, name: str, pattern: str | None = None, **options: str
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: T.StructType | None = None,
+    pattern: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """The same table as a file stream.
 
     Each new file under ``root`` whose name matches ``pattern`` (default
     ``<table>.parquet``) is read once, tracked by the query's checkpoint.  The
-    schema is taken from the table, never inferred per file.
+    schema is given or taken from the table, never inferred per file.
     """
-    schema = read_table(spark, root, name).schema if pattern is None else options.pop("schema")
+    schema = schema or read_table(spark, root, name).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
     for key, value in options.items():
         reader = reader.option(key, value)
