@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Replace matched rows whole, insert new keys, keep the rest."""
     incoming_keys = source.select(key).where(F.col(key).isNotNull())
-    return target.join(incoming_keys, key, "left_anti").unionByName(source)
+    return target.join(incoming_keys, key, "left_anti").select(*target.columns).unionByName(source)
 
 
 def apply_in_order(increments: DataFrame, key: str, order: str, upto: int | None = None) -> DataFrame:
