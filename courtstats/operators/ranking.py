@@ -10,9 +10,10 @@ done on value counts instead:
    values gives ``rank = 1 + rows ranked ahead``; this window holds distinct
    values, whose number is bounded by the value domain (rounded rates, counts),
    not by the number of rows;
-3. the rank table is joined back on (group, value), null-safe.  It is written to
-   the checkpoint folder and counted first, and broadcast only when that count
-   is within ``broadcast_rows``; otherwise a shuffle join is used.
+3. the rank table is written to the checkpoint folder, folded into one row per
+   group holding a value -> rank map per metric, and joined back once on the
+   group.  It is broadcast only when its size (map entries) is within
+   ``broadcast_rows``; otherwise a shuffle join on the group is used.
 """
 
 from __future__ import annotations
@@ -84,6 +85,23 @@ def sized_for_join(table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
     return F.broadcast(table) if table.count() <= broadcast_rows else table
 
 
+def rank_lookup(table: DataFrame, n_metrics: int, partition_by: list[str]) -> DataFrame:
+    """One row per group holding, for each metric, a map from value to rank and
+    the rank of NULL (map keys cannot be NULL)."""
+    aggs = []
+    for i in range(n_metrics):
+        mine = F.col("_metric") == i
+        aggs.append(
+            F.map_from_entries(
+                F.collect_list(F.when(mine & F.col("_value").isNotNull(), F.struct("_value", "_rank")))
+            ).alias(f"_ranks_{i}")
+        )
+        aggs.append(F.max(F.when(mine & F.col("_value").isNull(), F.col("_rank"))).alias(f"_null_rank_{i}"))
+    keys = partition_by or []
+    grouped = table.groupBy(*keys) if keys else table.groupBy(F.lit(0).alias("_all"))
+    return grouped.agg(*aggs)
+
+
 def with_ranks(
     df: DataFrame,
     specs: list[RankSpec],
@@ -91,23 +109,35 @@ def with_ranks(
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """``df`` with one int rank column per spec, ranked within ``partition_by``
-    groups (the whole frame when empty), with gaps (1, 1, 3)."""
+    groups (the whole frame when empty), with gaps (1, 1, 3).
+
+    All ranked columns are looked up through one join with a single row per
+    group that maps each metric's distinct values to their ranks.  That lookup
+    is materialized and counted (in map entries) before it may be broadcast.
+    """
     if not specs:
         return df
     parts = list(partition_by or [])
-    table = sized_for_join(rank_table(df, specs, parts), broadcast_rows)
-    out = df
-    for i, s in enumerate(specs):
-        look = table.where(F.col("_metric") == i).select(
-            *[F.col(p).alias(f"_rp_{p}") for p in parts],
-            F.col("_value").alias(f"_rv_{i}"),
-            F.col("_rank").alias(s.out),
-        )
-        cond: Column = F.col(s.value).cast("double").eqNullSafe(F.col(f"_rv_{i}"))
+    table = rank_table(df, specs, parts).checkpoint(eager=True)
+    lookup = rank_lookup(table, len(specs), parts)
+    if table.count() <= broadcast_rows:
+        lookup = F.broadcast(lookup)
+    if parts:
+        renamed = lookup.select(*[F.col(p).alias(f"_rp_{p}") for p in parts], *[c for c in lookup.columns if c not in parts])
+        cond: Column = F.lit(True)
         for p in parts:
             cond = cond & (F.col(p) == F.col(f"_rp_{p}"))
-        out = out.join(look, cond, "left").drop(f"_rv_{i}", *[f"_rp_{p}" for p in parts])
-    return out
+        joined = df.join(renamed, cond, "left")
+    else:
+        joined = df.withColumn("_all", F.lit(0)).join(lookup, "_all", "left")
+    ranks = [
+        F.when(F.col(s.value).isNull(), F.col(f"_null_rank_{i}"))
+        .otherwise(F.try_element_at(F.col(f"_ranks_{i}"), F.col(s.value).cast("double")))
+        .cast("int")
+        .alias(s.out)
+        for i, s in enumerate(specs)
+    ]
+    return joined.select(*[F.col(c) for c in df.columns], *ranks)
 
 
 def top_k_with_ties(

@@ -52,7 +52,7 @@ def stage_profile_extracts(raw: DataFrame, run_date=None, extract_col: str = "ex
     typed = apply_mapping(raw, PROFILE_MAPPING, keep=[extract_col]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
     )
-    cleaned = clean_profiles(typed, run_date).distinct()
+    cleaned = clean_profiles(typed.repartition("player_id"), run_date).distinct()
     return fail_on_conflicts(cleaned, [extract_col, "player_id"], "player_id").select(extract_col, *METADATA_COLUMNS)
 
 

@@ -47,7 +47,11 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
     typed = apply_mapping(raw, STATS_MAPPING, keep=[extract_col]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
     )
-    distinct = fail_on_conflicts(typed.distinct(), [extract_col, "player_id"], "player_id")
+    # One shuffle by player serves the dedupe, the conflict check and the later
+    # last-writer-wins window: each needs a clustering that contains player_id.
+    # A player appears at most twice per extract, so no partition runs hot.
+    by_player = typed.repartition("player_id")
+    distinct = fail_on_conflicts(by_player.distinct(), [extract_col, "player_id"], "player_id")
     rated = distinct.select(
         "*",
         ingestion_stamp(run_date).alias("ingestion_date"),
