@@ -28,10 +28,19 @@ NON_NEGATIVE_COUNTS = [
 
 
 def current_rows(game_log: DataFrame) -> DataFrame:
-    """The current version of every player game row, all feed columns unchanged."""
+    """The current version of every player game row, all feed columns unchanged.
+
+    Filters on game attributes (season, season type, game date) may be applied
+    to the feed before this step: every delivery of a row belongs to the same
+    game, so the result is the same and the filter reaches the scan.
+    """
     return latest_rows(game_log, GAME_ROW_KEY, "ingested_at").select(*GAME_LOG_COLUMNS)
 
 
+def regular_season(game_log: DataFrame) -> DataFrame:
+    return game_log.where(F.col("season_type") == REGULAR_SEASON)
+
+
 def played(rows: DataFrame) -> DataFrame:
     """Rows in which the player took the floor (minutes recorded)."""
     return rows.where(F.col("min").isNotNull())
@@ -271,7 +280,7 @@ def rolling_ten_game_points(game_log: DataFrame) -> DataFrame:
 def scoring_streaks(game_log: DataFrame, threshold: int = 20) -> DataFrame:
     """Longest run of consecutive regular-season games at or above ``threshold``
     points per player and season (gaps and islands over the game order)."""
-    rows = played(current_rows(game_log)).where(F.col("season_type") == REGULAR_SEASON)
+    rows = played(current_rows(regular_season(game_log)))
     hit = F.coalesce(F.col("pts") >= threshold, F.lit(False))
     order = _by_game_order(["player_id", "season"])
     numbered = rows.select("player_id", "season", "game_id", "game_date", hit.alias("_hit")).withColumn(
@@ -288,7 +297,7 @@ def scoring_streaks(game_log: DataFrame, threshold: int = 20) -> DataFrame:
 
 
 def cumulative_player_points(game_log: DataFrame) -> DataFrame:
-    rows = played(current_rows(game_log)).where(F.col("season_type") == REGULAR_SEASON)
+    rows = played(current_rows(regular_season(game_log)))
     w = _by_game_order(["player_id", "season"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         "player_id", "season", "game_id", "game_date",
@@ -324,7 +333,7 @@ QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 def approx_scoring_quantiles(game_log: DataFrame, quantiles: list[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of regular-season points per game per season, from
     mergeable sketches (rank error about 1/accuracy of the players)."""
-    cur = current_rows(game_log).where(F.col("season_type") == REGULAR_SEASON)
+    cur = current_rows(regular_season(game_log))
     per_player = cur.groupBy("player_id", "season").agg(F.count("min").alias("gp"), F.sum("pts").alias("pts"))
     ppg = per_player.where(F.col("gp") > 0).select("season", (F.col("pts") / F.col("gp")).alias("ppg"))
     qs = ppg.groupBy("season").agg(F.percentile_approx("ppg", quantiles, accuracy).alias("values"))
