@@ -314,3 +314,18 @@ def stream_object_routing(spark: SparkSession, tables: str) -> DataFrame:
 
     out = s.route_stream(stream_table(spark, tables, "object_events"), _stream_root(spark, "stream-routing"))
     return out.latest(s.ROUTED).select(*s.ROUTED_COLUMNS)
+
+
+# --- models ------------------------------------------------------------------------------
+
+
+def player_archetype_clusters(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    from courtstats.plans.models import player_archetype_clusters as clusters
+
+    return clusters(_final_stats(spark, tables), k)
+
+
+def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
+    from courtstats.plans.models import win_probability_model as model
+
+    return model(_t(spark, tables, "game_log"))
