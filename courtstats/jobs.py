@@ -329,3 +329,229 @@ def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
     from courtstats.plans.models import win_probability_model as model
 
     return model(_t(spark, tables, "game_log"))
+
+
+# --- single operators over the tables ---------------------------------------------------------
+# Each runs one step of the pipelines on the given tables, for inspection and
+# for checking that step on its own.
+
+
+def csv_land(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every totals extract as header CSV at its object key; the landed files and row counts."""
+    from courtstats.schemas import RAW_TOTALS_COLUMNS
+    from courtstats.sources.csv_files import land_csv_by_key, scan_csv
+
+    root = storage.new_work_dir(spark, "csv-land")
+    land_csv_by_key(_t(spark, tables, "totals_extract"), root, "source_file", RAW_TOTALS_COLUMNS)
+    back = scan_csv(spark, root, RAW_TOTALS_COLUMNS)
+    return back.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed totals CSV under a prefix read back recursively, all 64 columns as text."""
+    from courtstats.schemas import RAW_TOTALS_COLUMNS
+    from courtstats.sources.csv_files import land_csv_by_key, scan_csv
+
+    root = storage.new_work_dir(spark, "csv-scan")
+    land_csv_by_key(_t(spark, tables, "totals_extract"), root, "source_file", RAW_TOTALS_COLUMNS)
+    return scan_csv(spark, root, RAW_TOTALS_COLUMNS)
+
+
+def profile_json_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """The twelve profile fields of the first record of every usable response."""
+    from courtstats.operators.responses import PROFILE_FIELDS, decode_responses
+
+    decoded = decode_responses(_t(spark, tables, "profile_responses"))
+    return decoded.where(F.col("status") == "ok").select("request_id", *PROFILE_FIELDS)
+
+
+def failed_record_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Responses that yield no profile, with the reason."""
+    from courtstats.operators.responses import decode_responses
+
+    decoded = decode_responses(_t(spark, tables, "profile_responses"))
+    return decoded.where(F.col("status") != "ok").select(
+        "request_id", F.col("requested_player_id").alias("player_id"), "requested_at", "http_status", F.col("status").alias("reason")
+    )
+
+
+def declared_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The final player_stats conformed to its declared 81-column schema."""
+    from courtstats.operators.mapping import conform
+    from courtstats.schemas import PLAYER_STATS_SCHEMA
+
+    return conform(_final_stats(spark, tables), PLAYER_STATS_SCHEMA)
+
+
+def sql_view(spark: SparkSession, tables: str) -> DataFrame:
+    """The curated tables exposed to SQL by name, queried with Spark SQL."""
+    _final_stats(spark, tables).createOrReplaceTempView("player_stats")
+    _final_metadata(spark, tables).createOrReplaceTempView("player_metadata")
+    return spark.sql(
+        """
+        SELECT t.player_name, t.pts_per_game, m.country
+        FROM player_stats t LEFT JOIN player_metadata m ON t.player_id = m.player_id
+        WHERE t.pts_per_game = (SELECT MAX(pts_per_game) FROM player_stats)
+        """
+    )
+
+
+def snapshot_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Write one player_stats version per extract; the stored history with its snapshot_id."""
+    return _curated_snapshots(spark, tables).history()
+
+
+def snapshot_read(spark: SparkSession, tables: str, version: int = 5) -> DataFrame:
+    """One stored version of player_stats, read from its snapshot folder."""
+    return _curated_snapshots(spark, tables).read(version)
+
+
+def stats_type_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed totals row typed by the 64-column mapping."""
+    from courtstats.operators.mapping import apply_mapping
+    from courtstats.schemas import STATS_MAPPING
+
+    return apply_mapping(_t(spark, tables, "totals_extract"), STATS_MAPPING, keep=["extract_id"])
+
+
+def profile_type_mapping(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed profile row typed by the 12-column mapping."""
+    from courtstats.operators.mapping import apply_mapping
+    from courtstats.schemas import PROFILE_MAPPING
+
+    return apply_mapping(_t(spark, tables, "profile_extract"), PROFILE_MAPPING, keep=["extract_id"])
+
+
+def season_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed rows of the 2024-25 regular season up to 1 March 2025."""
+    return extracts.season_filter(_t(spark, tables, "game_log"))
+
+
+def distinct_players(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct players of the filtered season: the ids whose profiles are looked up."""
+    return extracts.season_filter(_t(spark, tables, "game_log")).select("player_id").distinct()
+
+
+def season_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed season totals per player from the feed, all 64 extract columns."""
+    return extracts.season_totals(_t(spark, tables, "game_log"))
+
+
+def totals_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """The 29 measure ranks of the season totals."""
+    from courtstats.schemas import TOTALS_MEASURES
+
+    return extracts.season_totals(_t(spark, tables, "game_log")).select("PLAYER_ID", *[f"{m}_RANK" for m in TOTALS_MEASURES])
+
+
+def _staged_stats(spark, tables):
+    return stats.stage_stats_extracts(_t(spark, tables, "totals_extract"))
+
+
+def per_game_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-game rates of every staged extract row."""
+    from courtstats.schemas import PER_GAME_RATES
+
+    return _staged_stats(spark, tables).select("extract_id", "player_id", "gp", *[r for r, _ in PER_GAME_RATES])
+
+
+def points_per_shot(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_stats(spark, tables).select("extract_id", "player_id", "pts", "fga", "pts_per_shot")
+
+
+def ingestion_stamp(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_stats(spark, tables).select("extract_id", "player_id", "ingestion_date")
+
+
+def rank_desc(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven highest-first rate ranks, within each extract."""
+    from courtstats.schemas import RATE_RANKS
+
+    return _staged_stats(spark, tables).select("extract_id", "player_id", *[r for r, _, d in RATE_RANKS if d])
+
+
+def rank_asc(spark: SparkSession, tables: str) -> DataFrame:
+    """The lowest-first turnover rank (NULL rates first), within each extract."""
+    return _staged_stats(spark, tables).select("extract_id", "player_id", "tov_per_game", "tov_per_game_rank")
+
+
+def _staged_profiles(spark, tables):
+    return profiles.stage_profile_extracts(_t(spark, tables, "profile_extract"))
+
+
+def draft_sentinel_to_null(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_profiles(spark, tables).select("extract_id", "player_id", "draft_year", "draft_number")
+
+
+def birthdate_parse(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_profiles(spark, tables).select("extract_id", "player_id", "birthdate")
+
+
+def height_to_cm(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_profiles(spark, tables).select("extract_id", "player_id", "height", "height_cm")
+
+
+def weight_to_kg(spark: SparkSession, tables: str) -> DataFrame:
+    return _staged_profiles(spark, tables).select("extract_id", "player_id", "weight", "weight_kg")
+
+
+def rows_at_max(spark: SparkSession, tables: str) -> DataFrame:
+    """All player_stats rows at the maximum points per game (ties kept)."""
+    from courtstats.operators.ranking import rows_at_best
+
+    return rows_at_best(_final_stats(spark, tables), "pts_per_game")
+
+
+def global_max(spark: SparkSession, tables: str) -> DataFrame:
+    """The maximum points per game (NULL when there is none)."""
+    return _final_stats(spark, tables).agg(F.max("pts_per_game").alias("max_pts_per_game"))
+
+
+def profile_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles found for the players of the season totals (misses drop out)."""
+    found, _ = extracts.profile_lookup(_t(spark, tables, "game_log"), _t(spark, tables, "profile_responses"))
+    return found
+
+
+def totals_extract_pipeline(spark: SparkSession, tables: str) -> DataFrame:
+    """Aggregate the feed and land a raw totals extract; the landed CSV read back as text."""
+    from courtstats.schemas import RAW_TOTALS_COLUMNS
+    from courtstats.sources.csv_files import scan_csv
+
+    root = storage.new_work_dir(spark, "totals-pipeline")
+    extracts.land_season_totals(spark, _t(spark, tables, "game_log"), root)
+    return scan_csv(spark, root, RAW_TOTALS_COLUMNS)
+
+
+def profile_extract_pipeline(spark: SparkSession, tables: str) -> DataFrame:
+    """Look up and land a raw profile extract; the landed CSV read back as text."""
+    from courtstats.schemas import RAW_PROFILE_COLUMNS
+    from courtstats.sources.csv_files import scan_csv
+
+    root = storage.new_work_dir(spark, "profile-pipeline")
+    extracts.land_player_profiles(
+        spark, _t(spark, tables, "game_log"), _t(spark, tables, "profile_responses"), f"{root}/raw", f"{root}/rejects"
+    )
+    return scan_csv(spark, f"{root}/raw", RAW_PROFILE_COLUMNS)
+
+
+def stats_pipeline(spark: SparkSession, tables: str) -> DataFrame:
+    """The deployed stats job end to end: landed CSV extracts -> all 81 player_stats columns."""
+    from courtstats.schemas import RAW_TOTALS_COLUMNS
+    from courtstats.sources.csv_files import land_csv_by_key
+
+    root = storage.new_work_dir(spark, "stats-pipeline")
+    land_csv_by_key(_t(spark, tables, "totals_extract"), f"{root}/bucket", "source_file", RAW_TOTALS_COLUMNS)
+    table = stats.stats_job(spark, f"{root}/warehouse", "nba", "player_stats", f"{root}/bucket", "raw_stats")
+    return table.read()
+
+
+def profile_pipeline(spark: SparkSession, tables: str) -> DataFrame:
+    """The deployed profile job end to end: landed CSV extracts -> all 15 player_metadata columns."""
+    from courtstats.schemas import RAW_PROFILE_COLUMNS
+    from courtstats.sources.csv_files import land_csv_by_key
+
+    root = storage.new_work_dir(spark, "profile-pipeline")
+    land_csv_by_key(_t(spark, tables, "profile_extract"), f"{root}/bucket", "source_file", RAW_PROFILE_COLUMNS)
+    table = profiles.metadata_job(spark, f"{root}/warehouse", "nba", "player_metadata", f"{root}/bucket", "raw_metadata")
+    return table.read()
