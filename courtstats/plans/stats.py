@@ -47,11 +47,16 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
     typed = apply_mapping(raw, STATS_MAPPING, keep=[extract_col]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
     )
-    # One shuffle by player serves the dedupe, the conflict check and the later
-    # last-writer-wins window: each needs a clustering that contains player_id.
-    # A player appears at most twice per extract, so no partition runs hot.
-    by_player = typed.repartition("player_id")
-    distinct = fail_on_conflicts(by_player.distinct(), [extract_col, "player_id"], "player_id")
+    # Keyed rows: one shuffle by player serves the dedupe, the conflict check and
+    # the later last-writer-wins window (each needs a clustering containing
+    # player_id); a player appears at most twice per extract.  Rows without a
+    # player id never match anything, so they skip those steps and are made
+    # distinct on their own, spread over all columns - a flood of them cannot
+    # pile up in one task.
+    keyed = typed.where(F.col("player_id").isNotNull()).repartition("player_id")
+    keyed = fail_on_conflicts(keyed.distinct(), [extract_col, "player_id"], "player_id")
+    unkeyed = typed.where(F.col("player_id").isNull()).distinct()
+    distinct = keyed.unionByName(unkeyed)
     rated = distinct.select(
         "*",
         ingestion_stamp(run_date).alias("ingestion_date"),

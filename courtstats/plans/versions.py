@@ -24,14 +24,16 @@ def extract_ids(staged: DataFrame, extract_col: str = "extract_id") -> list[int]
 
 def version_rows(staged: DataFrame, ids: list[int], key: str = "player_id", extract_col: str = "extract_id") -> DataFrame:
     """Every row of every version, with a ``version`` column - the content of the
-    snapshot history, derived in one pass.  The per-key window holds at most one
-    row per extract."""
+    snapshot history, derived in one pass.  The per-key window runs on non-null
+    keys only and holds at most one row per extract."""
     w = Window.partitionBy(key).orderBy(extract_col)
-    nxt = F.when(F.col(key).isNull(), F.lit(None)).otherwise(F.lead(extract_col).over(w))
+    keyed = staged.where(F.col(key).isNotNull()).withColumn("_next", F.lead(extract_col).over(w))
+    # A NULL-key row is never replaced: it stays in every later version.
+    unkeyed = staged.where(F.col(key).isNull()).withColumn("_next", F.lit(None).cast("bigint"))
     all_ids = F.array(*[F.lit(int(i)).cast("bigint") for i in ids])
-    with_next = staged.withColumn("_next", nxt)
     versions = F.filter(all_ids, lambda v: (v >= F.col(extract_col)) & (F.col("_next").isNull() | (v < F.col("_next"))))
-    return with_next.select("*", F.explode(versions).alias("version")).drop("_next")
+    rows = keyed.unionByName(unkeyed)
+    return rows.select("*", F.explode(versions).alias("version")).drop("_next")
 
 
 def _following_version(ids: list[int], version):
