@@ -142,36 +142,31 @@ def team_mismatch(stats: DataFrame, metadata: DataFrame, teams: DataFrame) -> Da
 def metric_correlations(stats: DataFrame, metrics: list[str] = RATE_COLUMNS) -> DataFrame:
     """Pearson correlation of every pair of rates over rows where both are present.
 
-    One pass computes, per pair, the count and the population variances and
-    covariance with Spark's numerically stable streaming moments; a pair with
-    fewer than two rows or a constant side has no correlation.
+    Each row is unpivoted into one (pair, x, y) row per pair with both values
+    present; one grouped pass then computes the count and the population
+    variances and covariance per pair with Spark's numerically stable streaming
+    moments (combined map-side).  A pair with fewer than two rows or a constant
+    side has no correlation.
     """
     pairs = list(combinations(sorted(metrics), 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n{i}"),
-            F.var_pop(x).alias(f"vx{i}"),
-            F.var_pop(y).alias(f"vy{i}"),
-            F.covar_pop(x, y).alias(f"c{i}"),
-        ]
-    moments = stats.agg(*aggs)
-    rows = F.explode(
+    cells = F.explode(
         F.array(
             *[
-                F.struct(
-                    F.lit(a).alias("metric_a"),
-                    F.lit(b).alias("metric_b"),
-                    F.col(f"n{i}").alias("n"),
-                    F.when(
-                        (F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0),
-                        F.col(f"c{i}") / F.sqrt(F.col(f"vx{i}") * F.col(f"vy{i}")),
-                    ).alias("pearson"),
-                )
-                for i, (a, b) in enumerate(pairs)
+                F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                for a, b in pairs
             ]
         )
+    ).alias("c")
+    long = stats.select(cells).select("c.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("metric_a", "metric_b").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("c")
+    )
+    pearson = F.when(
+        (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("c") / F.sqrt(F.col("vx") * F.col("vy"))
+    )
+    # Pairs with no complete row still get a row, with n = 0.
+    all_pairs = stats.sparkSession.createDataFrame(pairs, "metric_a string, metric_b string")
+    joined = all_pairs.join(moments, ["metric_a", "metric_b"], "left")
+    return joined.select(
+        "metric_a", "metric_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), pearson.alias("pearson")
     )
-    return moments.select(rows.alias("r")).select("r.*")

@@ -12,6 +12,7 @@ adding to them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +49,24 @@ def quarantined(rows: DataFrame) -> DataFrame:
 
 def _merge_batch(tables: VersionedTables, views: set[str]):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_rows(batch.select(*GAME_LOG_COLUMNS), GAME_ROW_KEY, "ingested_at").checkpoint(eager=True)
+        incoming = latest_rows(batch.select(*GAME_LOG_COLUMNS), GAME_ROW_KEY, "ingested_at").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply(incoming, batch_id)
+        finally:
+            incoming.unpersist()
+
+    def _apply(incoming: DataFrame, batch_id: int) -> None:
         if incoming.isEmpty():
             return
-        prev = tables.previous(CURRENT, batch_id, GAME_LOG_SCHEMA)
-        # Stored rows of the touched keys compete with the batch; the later delivery wins.
-        contenders = semi(prev, incoming, GAME_ROW_KEY).unionByName(incoming)
-        winners = latest_rows(contenders, GAME_ROW_KEY, "ingested_at")
-        current = replace_groups(prev, winners, incoming, GAME_ROW_KEY)
+        stored = tables.table(CURRENT).latest_version(below=batch_id)
+        if stored is None:
+            current = incoming
+        else:
+            prev = tables.table(CURRENT).read(stored)
+            # Stored rows of the touched keys compete with the batch; the later delivery wins.
+            contenders = semi(prev, incoming, GAME_ROW_KEY).unionByName(incoming)
+            winners = latest_rows(contenders, GAME_ROW_KEY, "ingested_at")
+            current = replace_groups(prev, winners, incoming, GAME_ROW_KEY)
         tables.write(CURRENT, current, batch_id)
         current = tables.table(CURRENT).read(batch_id)
         if SEASON_TOTALS in views:
@@ -103,11 +114,13 @@ def arrivals_by_hour(stream: DataFrame, root: str, lag_days: float = 2.0, once:
     key = ["window_start", "game_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.checkpoint(eager=True)
-        if updated.isEmpty():
-            return
-        prev = tables.previous(ARRIVALS, batch_id, updated.schema)
-        tables.write(ARRIVALS, replace_groups(prev, updated, updated, key), batch_id)
+        updated = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not updated.isEmpty():
+                prev = tables.previous(ARRIVALS, batch_id, updated.schema)
+                tables.write(ARRIVALS, replace_groups(prev, updated, updated, key), batch_id)
+        finally:
+            updated.unpersist()
 
     run_to_completion(per_game, on_batch, f"{root}/checkpoint", output_mode="update", once=once)
     pairs = tables.latest(ARRIVALS)
