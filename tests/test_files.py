@@ -54,3 +54,24 @@ def test_mapping_matches_case_drops_extras_and_requires_columns(spark):
     assert typed.first().player_id == 7
     with pytest.raises(ValueError, match="NICKNAME"):
         apply_mapping(df, [("PLAYER_ID", "bigint"), ("NICKNAME", "string")])
+
+
+def test_csv_job_equals_curating_the_landed_table(spark, scratch):
+    from courtstats.plans import profiles, stats
+    from courtstats.schemas import RAW_PROFILE_COLUMNS, RAW_TOTALS_COLUMNS
+    from courtstats.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    totals = read_table(spark, data_dir("sf0.01"), "totals_extract")
+    land_csv_by_key(totals, f"{scratch}/bucket", "source_file", RAW_TOTALS_COLUMNS)
+    via_csv = stats.stats_job(spark, f"{scratch}/wh", "db", "player_stats", f"{scratch}/bucket", "raw_stats", "2025-01-01").read()
+    direct = stats.stats_table(spark, totals, "2025-01-01")
+    assert via_csv.count() == direct.count()
+    assert via_csv.exceptAll(direct.select(*via_csv.columns)).count() == 0
+
+    prof = read_table(spark, data_dir("sf0.01"), "profile_extract")
+    land_csv_by_key(prof, f"{scratch}/bucket", "source_file", RAW_PROFILE_COLUMNS)
+    via_csv = profiles.metadata_job(spark, f"{scratch}/wh", "db", "player_metadata", f"{scratch}/bucket", "raw_metadata", "2025-01-01").read()
+    direct = profiles.metadata_table(spark, prof, "2025-01-01")
+    assert via_csv.count() == direct.count()
+    assert via_csv.exceptAll(direct.select(*via_csv.columns)).count() == 0
