@@ -120,19 +120,25 @@ def with_ranks(
     parts = list(partition_by or [])
     table = rank_table(df, specs, parts).checkpoint(eager=True)
     lookup = rank_lookup(table, len(specs), parts)
-    if table.count() <= broadcast_rows:
-        lookup = F.broadcast(lookup)
     if parts:
+        if table.count() <= broadcast_rows:
+            lookup = F.broadcast(lookup)
         renamed = lookup.select(*[F.col(p).alias(f"_rp_{p}") for p in parts], *[c for c in lookup.columns if c not in parts])
         cond: Column = F.lit(True)
         for p in parts:
             cond = cond & (F.col(p) == F.col(f"_rp_{p}"))
         joined = df.join(renamed, cond, "left")
+        field = F.col
     else:
-        joined = df.withColumn("_all", F.lit(0)).join(lookup, "_all", "left")
+        # One group: its single lookup row is a scalar subquery, computed once
+        # and shipped with the tasks, instead of a join on a constant key.
+        only = lookup.drop("_all")
+        row = only.select(F.struct(*only.columns).alias("_lookup")).scalar()
+        joined = df.withColumn("_lookup", row)
+        field = F.col("_lookup").getField
     ranks = [
-        F.when(F.col(s.value).isNull(), F.col(f"_null_rank_{i}"))
-        .otherwise(F.try_element_at(F.col(f"_ranks_{i}"), F.col(s.value).cast("double")))
+        F.when(F.col(s.value).isNull(), field(f"_null_rank_{i}"))
+        .otherwise(F.try_element_at(field(f"_ranks_{i}"), F.col(s.value).cast("double")))
         .cast("int")
         .alias(s.out)
         for i, s in enumerate(specs)
