@@ -555,3 +555,10 @@ def profile_pipeline(spark: SparkSession, tables: str) -> DataFrame:
     land_csv_by_key(_t(spark, tables, "profile_extract"), f"{root}/bucket", "source_file", RAW_PROFILE_COLUMNS)
     table = profiles.metadata_job(spark, f"{root}/warehouse", "nba", "player_metadata", f"{root}/bucket", "raw_metadata")
     return table.read()
+
+
+# Pipeline step names for jobs above.
+merge_upsert = curate_player_stats
+player_filter = player_lookup
+object_event_routing = route_object_events
+stream_upsert = stream_player_stats
