@@ -63,6 +63,9 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
         *[guarded_ratio(num, "gp", 1).alias(rate) for rate, num in PER_GAME_RATES],
         guarded_ratio("pts", "fga", 2).alias("pts_per_shot"),
     )
+    # Ranking reads the rows twice (value counts, then the lookup join): write
+    # them once to the checkpoint folder so typing and dedupe run a single time.
+    rated = rated.checkpoint(eager=True)
     specs = [RankSpec(rate, rank, descending) for rank, rate, descending in RATE_RANKS]
     ranked = with_ranks(rated, specs, partition_by=[extract_col])
     return ranked.select(extract_col, *STATS_COLUMNS)

@@ -114,13 +114,11 @@ def arrivals_by_hour(stream: DataFrame, root: str, lag_days: float = 2.0, once:
     key = ["window_start", "game_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not updated.isEmpty():
-                prev = tables.previous(ARRIVALS, batch_id, updated.schema)
-                tables.write(ARRIVALS, replace_groups(prev, updated, updated, key), batch_id)
-        finally:
-            updated.unpersist()
+        # Updated rows of a stateful aggregation: checkpointed, not cached.
+        updated = batch.checkpoint(eager=True)
+        if not updated.isEmpty():
+            prev = tables.previous(ARRIVALS, batch_id, updated.schema)
+            tables.write(ARRIVALS, replace_groups(prev, updated, updated, key), batch_id)
 
     run_to_completion(per_game, on_batch, f"{root}/checkpoint", output_mode="update", once=once)
     pairs = tables.latest(ARRIVALS)
