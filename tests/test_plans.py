@@ -33,3 +33,13 @@ def test_feed_reports_read_only_needed_columns(spark):
     text = plan_text(feed.dnp_counts(read_table(spark, data_dir("sf0.01"), "game_log")))
     scan = [line for line in text.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("nickname" not in line and "nba_fantasy_pts" not in line for line in scan)
+
+
+def test_history_read_prunes_to_one_version(spark, scratch):
+    from pyspark.sql import functions as F
+
+    table = stats.run_stats_curation(spark, read_table(spark, data_dir("sf0.001"), "totals_extract"), scratch, "2025-01-01")
+    one = table.history().where(F.col("snapshot_id") == table.versions()[0])
+    text = plan_text(one)
+    assert "PartitionFilters: [isnotnull(snapshot_id" in text
+    assert one.count() == table.read(table.versions()[0]).count()
