@@ -18,13 +18,6 @@ def latest_rows(df: DataFrame, keys: list[str], order_by: str | list[str]) -> Da
     return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
-def earliest_rows(df: DataFrame, keys: list[str], order_by: str | list[str]) -> DataFrame:
-    """Per key, the row with the smallest ``order_by``."""
-    order = [order_by] if isinstance(order_by, str) else list(order_by)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
-
-
 def fail_on_conflicts(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     """Pass rows through, failing the job if two rows share a non-null key.
 

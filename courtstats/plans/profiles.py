@@ -12,7 +12,7 @@ from courtstats.operators.dedupe import fail_on_conflicts
 from courtstats.operators.mapping import apply_mapping, resolve_columns
 from courtstats.operators.merge import apply_in_order
 from courtstats.operators.snapshots import SnapshotTable
-from courtstats.plans.stats import _mark_complete, ingestion_stamp, staged_extract_ids, write_staged
+from courtstats.plans.stats import ingestion_stamp, staged_extract_ids, write_staged, write_versions
 from courtstats.schemas import PLAYER_METADATA_SCHEMA, PROFILE_MAPPING, RAW_PROFILE_COLUMNS
 from courtstats.sources.csv_files import scan_csv
 
@@ -69,11 +69,9 @@ def metadata_table(spark: SparkSession, profile_extract: DataFrame, run_date=Non
 
 def run_metadata_curation(spark: SparkSession, profile_extract: DataFrame, root: str, run_date=None) -> SnapshotTable:
     """Stage all profile extracts under ``root`` and write one version per extract."""
-    from courtstats.plans.stats import write_all_versions
-
     staged = write_staged(stage_profile_extracts(profile_extract, run_date), f"{root}/staged")
     table = SnapshotTable(spark, f"{root}/player_metadata")
-    write_all_versions(staged, table, staged_extract_ids(spark, f"{root}/staged"))
+    write_versions(staged, table, staged_extract_ids(spark, f"{root}/staged"))
     return table
 
 

@@ -26,9 +26,8 @@ from courtstats.operators.mapping import apply_mapping
 from courtstats.operators.merge import apply_in_order, upsert
 from courtstats.operators.ranking import RankSpec, with_ranks
 from courtstats.operators.snapshots import SnapshotTable
-from courtstats.schemas import PER_GAME_RATES, PLAYER_STATS_SCHEMA, RATE_RANKS, STATS_MAPPING
+from courtstats.schemas import PER_GAME_RATES, PLAYER_STATS_SCHEMA, RATE_RANKS, RAW_TOTALS_COLUMNS, STATS_MAPPING
 from courtstats.sources.csv_files import scan_csv
-from courtstats.schemas import RAW_TOTALS_COLUMNS
 
 STATS_COLUMNS = PLAYER_STATS_SCHEMA.fieldNames()
 
@@ -131,20 +130,7 @@ def write_versions(
         .parquet(table.root)
     )
     for v in ids:
-        _mark_complete(table, v)
-
-
-def write_all_versions(staged: DataFrame, table: SnapshotTable, ids: list[int]) -> None:
-    """All versions of a table built from an empty start."""
-    write_versions(staged, table, ids)
-
-
-def _mark_complete(table: SnapshotTable, version: int) -> None:
-    spark = table.spark
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{table.path(version)}/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+        storage.touch(table.spark, f"{table.path(v)}/_SUCCESS")
 
 
 def apply_extracts(table: SnapshotTable, staged: DataFrame, ids: list[int], extract_col: str = "extract_id") -> list[int]:
@@ -179,7 +165,7 @@ def run_stats_curation(spark: SparkSession, totals_extract: DataFrame, root: str
     """Stage all extracts under ``root``, then write one table version per extract."""
     staged = write_staged(stage_stats_extracts(totals_extract, run_date), f"{root}/staged")
     table = SnapshotTable(spark, f"{root}/player_stats")
-    write_all_versions(staged, table, staged_extract_ids(spark, f"{root}/staged"))
+    write_versions(staged, table, staged_extract_ids(spark, f"{root}/staged"))
     return table
 
 

@@ -79,3 +79,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a completion marker), replacing any existing one."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()

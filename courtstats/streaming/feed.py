@@ -20,7 +20,7 @@ from courtstats.functions.rates import guarded_ratio
 from courtstats.operators.dedupe import latest_rows
 from courtstats.plans.feed import validate
 from courtstats.plans.teams import sides
-from courtstats.schemas import GAME_LOG_COLUMNS, GAME_LOG_SCHEMA, GAME_ROW_KEY
+from courtstats.schemas import GAME_LOG_COLUMNS, GAME_ROW_KEY
 from courtstats.streaming.runner import VersionedTables, replace_groups, run_to_completion, semi
 
 CURRENT = "game_log_current"
