@@ -75,3 +75,36 @@ def test_csv_job_equals_curating_the_landed_table(spark, scratch):
     direct = profiles.metadata_table(spark, prof, "2025-01-01")
     assert via_csv.count() == direct.count()
     assert via_csv.exceptAll(direct.select(*via_csv.columns)).count() == 0
+
+
+def test_landed_extracts_read_back_exactly(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from courtstats.plans import extracts
+    from courtstats.schemas import RAW_PROFILE_COLUMNS, RAW_TOTALS_COLUMNS
+    from courtstats.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    game_log = read_table(spark, folder, "game_log")
+
+    def as_text(df, columns):
+        return df.select([F.when(F.col(c).cast("string") != "", F.col(c).cast("string")).alias(c) for c in columns])
+
+    n, totals = extracts.land_season_totals(spark, game_log, f"{scratch}/raw_stats")
+    assert n == 1
+    back = scan_csv(spark, f"{scratch}/raw_stats", RAW_TOTALS_COLUMNS, with_source=False)
+    expected = as_text(totals, RAW_TOTALS_COLUMNS)
+    assert back.count() == expected.count() and back.exceptAll(expected).count() == 0
+    # A second landing goes to a new extract folder and leaves the first alone.
+    assert extracts.land_season_totals(spark, game_log, f"{scratch}/raw_stats")[0] == 2
+
+    _, found = extracts.land_player_profiles(
+        spark, game_log, read_table(spark, folder, "profile_responses"), f"{scratch}/raw_metadata", f"{scratch}/rejects"
+    )
+    back = scan_csv(spark, f"{scratch}/raw_metadata", RAW_PROFILE_COLUMNS, with_source=False)
+    expected = as_text(found, RAW_PROFILE_COLUMNS)
+    assert back.count() == expected.count() and back.exceptAll(expected).count() == 0
+    rejects = spark.read.parquet(f"{scratch}/rejects/extract_id=1")
+    players = extracts.season_filter(game_log).select("player_id").distinct().count()
+    assert rejects.count() + found.count() == players
