@@ -128,3 +128,32 @@ def test_profile_stream_equals_batch(spark, scratch):
         extract_stream(spark, landing, raw.schema, "profile_extract"), f"{scratch}/out", "2025-01-01"
     )
     assert same(profiles.metadata_table(spark, raw, "2025-01-01"), table.read())
+
+
+def test_routing_starts_each_file_once_across_restarts(spark, scratch):
+    from courtstats.operators.routing import route_object_events
+    from courtstats.streaming import events as stream_events
+
+    src = data_dir("sf0.01")
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    events = read_table(spark, src, "object_events")
+    started: list[tuple[str, str]] = []
+
+    def on_route(dataset: str, key: str) -> None:
+        started.append((dataset, key))
+
+    def run():
+        stream = stream_table(spark, landing, "object_events", schema=events.schema, pattern="object_events-*.parquet")
+        return stream_events.route_stream(stream, root, on_route=on_route)
+
+    # Deliveries arrive in two files by receive time; redeliveries can span both.
+    land_in_pieces(src, "object_events", landing, 2, "received_at", 0, 1)
+    run()
+    land_in_pieces(src, "object_events", landing, 2, "received_at", 1)
+    tables = run()
+    run()
+    expected = route_object_events(events)
+    assert same(expected, tables.latest(stream_events.ROUTED).select(*stream_events.ROUTED_COLUMNS))
+    assert len(started) == expected.count()
+    runs = tables.latest(stream_events.RUNS)
+    assert runs.count() == expected.count() == runs.select("event_id").distinct().count()
