@@ -542,7 +542,7 @@ def stats_pipeline(spark: SparkSession, tables: str) -> DataFrame:
 
     root = storage.new_work_dir(spark, "stats-pipeline")
     land_csv_by_key(_t(spark, tables, "totals_extract"), f"{root}/bucket", "source_file", RAW_TOTALS_COLUMNS)
-    table = stats.stats_job(spark, f"{root}/warehouse", "nba", "player_stats", f"{root}/bucket", "raw_stats")
+    table = stats.stats_job(spark, f"{root}/warehouse", "league", "player_stats", f"{root}/bucket", "raw_stats")
     return table.read()
 
 
@@ -553,7 +553,7 @@ def profile_pipeline(spark: SparkSession, tables: str) -> DataFrame:
 
     root = storage.new_work_dir(spark, "profile-pipeline")
     land_csv_by_key(_t(spark, tables, "profile_extract"), f"{root}/bucket", "source_file", RAW_PROFILE_COLUMNS)
-    table = profiles.metadata_job(spark, f"{root}/warehouse", "nba", "player_metadata", f"{root}/bucket", "raw_metadata")
+    table = profiles.metadata_job(spark, f"{root}/warehouse", "league", "player_metadata", f"{root}/bucket", "raw_metadata")
     return table.read()
 
 

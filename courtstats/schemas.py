@@ -1,6 +1,6 @@
 """Column lists and schemas of the raw extracts and the curated tables.
 
-Names and types here are part of the data contract with the upstream extracts
+Names and types here are what the upstream extracts deliver
 and downstream readers, so they are stated once, in natural order.
 """
 
