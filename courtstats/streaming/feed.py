@@ -69,20 +69,24 @@ def _merge_batch(tables: VersionedTables, views: set[str]):
             current = replace_groups(prev, winners, incoming, GAME_ROW_KEY)
         tables.write(CURRENT, current, batch_id)
         current = tables.table(CURRENT).read(batch_id)
+
+        def refresh(name, derive, touched, on):
+            # Recompute the touched groups from the new current rows; on the
+            # first batch every group is new, so derive from all of them.
+            t = tables.table(name)
+            before = t.latest_version(below=batch_id)
+            if before is None:
+                tables.write(name, derive(current), batch_id)
+            else:
+                fresh = derive(semi(current, touched, on))
+                tables.write(name, replace_groups(t.read(before), fresh, touched, on), batch_id)
+
         if SEASON_TOTALS in views:
-            groups = incoming.select(*SEASON_KEY).distinct()
-            prev_t = tables.previous(SEASON_TOTALS, batch_id, season_totals(current.limit(0)).schema)
-            fresh = season_totals(semi(current, groups, SEASON_KEY))
-            tables.write(SEASON_TOTALS, replace_groups(prev_t, fresh, groups, SEASON_KEY), batch_id)
+            refresh(SEASON_TOTALS, season_totals, incoming.select(*SEASON_KEY).distinct(), SEASON_KEY)
         if TEAM_SCORES in views:
-            games = incoming.select("game_id").distinct()
-            prev_s = tables.previous(TEAM_SCORES, batch_id, side_scores(current.limit(0)).schema)
-            fresh = side_scores(semi(current, games, ["game_id"]))
-            tables.write(TEAM_SCORES, replace_groups(prev_s, fresh, games, ["game_id"]), batch_id)
+            refresh(TEAM_SCORES, side_scores, incoming.select("game_id").distinct(), ["game_id"])
         if QUARANTINE in views:
-            prev_q = tables.previous(QUARANTINE, batch_id, quarantined(current.limit(0)).schema)
-            fresh = quarantined(semi(current, incoming, GAME_ROW_KEY))
-            tables.write(QUARANTINE, replace_groups(prev_q, fresh, incoming, GAME_ROW_KEY), batch_id)
+            refresh(QUARANTINE, quarantined, incoming.select(*GAME_ROW_KEY), GAME_ROW_KEY)
 
     return on_batch
 
