@@ -73,3 +73,22 @@ def _odd():
     import os
 
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def test_half_written_version_is_invisible_and_replaced(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "player_id bigint, pts int")
+    table.write(rows, 1)
+    # A folder left behind by a write that died before committing.
+    rows.write.parquet(f"{scratch}/t/snapshot_id=2/attempt")
+    assert table.versions() == [1]
+    with pytest.raises(UnknownVersionError):
+        table.read(2)
+    # The replayed write of version 2 replaces the leftovers whole.
+    table.write(upsert(table.read(1), spark.createDataFrame([(2, 25)], "player_id bigint, pts int"), "player_id"), 2)
+    assert table.versions() == [1, 2]
+    assert rows_of(table.read(2)) == [(1, 10), (2, 25)]
+
+
+def rows_of(df):
+    return sorted((r.player_id, r.pts) for r in df.collect())
