@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,22 @@ from courtstats.llm.arrays import slices
 from courtstats.llm.tables import settled
 
 #: Words whose tokens a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 #: Shares into which the pieces of one length are dealt for ranking.
 SHARES = 64
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
 
+@lru_cache(1)
+def _memory(tokenizer: str) -> tuple:
+    """The tokenizer and the tokens of words met so far, kept between the tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer), {}
+
+
 def tokenized(
     documents: DataFrame, tokenizer: str, capacity: int = 2048, text: str = "text", end: int = 0
 ) -> DataFrame:
@@ -44,23 +54,19 @@ def tokenized(
 
     @F.arrow_udf(PIECES)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        last, known = np.uint32(end).tobytes(), {}
+        model, known = _memory(tokenizer)
+        last = np.uint32(end).tobytes()
         for texts in batches:
             rows, pieces, lengths = [0], [], []
             for part in slices(texts):
                 split = [x.split() for x in part]
                 new = list({word for words in split for word in words if word not in known})
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list({word for words in split for word in words})
                 found = model.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+                fresh = dict(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+                if len(known) < REMEMBERED:  # the words met first are mostly the frequent ones
+                    known.update(fresh)
                 for words in split:
-                    ids = b"".join([known[word] for word in words]) + last
+                    ids = b"".join([known[word] if word in known else fresh[word] for word in words]) + last
                     cut = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                     pieces += cut
                     lengths += [len(x) // 4 for x in cut]
