@@ -10,33 +10,35 @@ rank among pieces of equal length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtstats.llm.arrays import slices
 from courtstats.llm.tables import settled
 
 #: Words whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Shares into which the pieces of one length are dealt for ranking.
 SHARES = 64
 
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
-
-@lru_cache(1)
-def _memory(tokenizer: str) -> tuple:
-    """The tokenizer and the tokens of words met so far, kept between the tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(tokenizer), {}
+def _encoded(model, words: list[bytes]) -> dict[bytes, bytes]:
+    """The ids of each word, encoded as one list, which costs half as much as word by word."""
+    out = {}
+    for i in range(0, len(words), 1000):  # an encoding takes far more memory than its ids
+        some = words[i : i + 1000]
+        found = model.encode([word.decode() for word in some], is_pretokenized=True, add_special_tokens=False)
+        ids = array("I", found.ids).tobytes()
+        ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))).tolist()
+        out.update({word: ids[a:b] for word, a, b in zip(some, [0, *ends], ends, strict=False)})
+    return out
 
 
 def tokenized(
@@ -52,40 +54,44 @@ def tokenized(
     a worker tokenize each distinct word once.
     """
 
-    @F.arrow_udf(PIECES)
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known = _memory(tokenizer)
+    added = ("piece", "start", "length", "ids")
+    others = [c for c in documents.columns if c not in (text, *added)]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        model, known = Tokenizer.from_str(tokenizer), {}
         last = np.uint32(end).tobytes()
-        for texts in batches:
-            rows, pieces, lengths = [0], [], []
-            for part in slices(texts):
+        for batch in batches:
+            row = 0
+            for part in slices(batch[text], 1 << 18):
                 split = [x.split() for x in part]
-                new = list({word for words in split for word in words if word not in known})
-                found = model.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                fresh = dict(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+                fresh = _encoded(model, list({word for words in split for word in words if word not in known}))
                 if len(known) < REMEMBERED:  # the words met first are mostly the frequent ones
                     known.update(fresh)
+                rows, number, pieces = [], [], []
                 for words in split:
                     ids = b"".join([known[word] if word in known else fresh[word] for word in words]) + last
                     cut = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                     pieces += cut
-                    lengths += [len(x) // 4 for x in cut]
-                    rows.append(len(pieces))
-            begins = np.array(rows)
-            number = np.arange(len(pieces)) - np.repeat(begins[:-1], np.diff(begins))
-            table = pa.StructArray.from_arrays(
-                [
+                    number += range(len(cut))
+                    rows += [row] * len(cut)
+                    row += 1
+                kept = batch.select(others).take(pa.array(rows, pa.int64()))
+                table = [
                     pa.array(number, pa.int32()),
-                    pa.array(number * capacity, pa.int64()),
-                    pa.array(lengths, pa.int64()),
+                    pa.array(np.array(number, np.int64) * capacity),
+                    pa.array([len(x) // 4 for x in pieces], pa.int64()),
                     pa.array(pieces, pa.binary()),
-                ],
-                ["piece", "start", "length", "ids"],
-            )
-            yield pa.ListArray.from_arrays(pa.array(begins, pa.int32()), table)
-
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in (text, "piece", "start", "length", "ids")]
-    return documents.select(*others, F.inline(encode(F.col(text))))
+                ]
+                yield pa.RecordBatch.from_arrays([*kept.columns, *table], [*others, *added])
+
+    rows = documents.select(*[F.col(f"`{c}`") for c in others], F.col(text))
+    kind = T.StructType([f for f in rows.schema.fields if f.name != text])
+    for name, value in zip(added, (T.IntegerType(), T.LongType(), T.LongType(), T.BinaryType()), strict=True):
+        kind = kind.add(name, value)
+    return rows.mapInArrow(encode, kind)
 
 
 def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
