@@ -26,30 +26,32 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def _final_stats(spark, tables):
-    return stats.stats_table(spark, _t(spark, tables, "totals_extract"))
+def _final_stats(spark, tables, run_date=None, ranks=True):
+    return stats.stats_table(spark, _t(spark, tables, "totals_extract"), run_date, ranks=ranks)
 
 
-def _final_metadata(spark, tables):
-    return profiles.metadata_table(spark, _t(spark, tables, "profile_extract"))
+def _final_metadata(spark, tables, run_date=None):
+    return profiles.metadata_table(spark, _t(spark, tables, "profile_extract"), run_date)
 
 
-def _curated_snapshots(spark, tables):
+def _curated_snapshots(spark, tables, run_date=None):
     root = storage.new_work_dir(spark, "player-stats")
-    return stats.run_stats_curation(spark, _t(spark, tables, "totals_extract"), root)
+    return stats.run_stats_curation(spark, _t(spark, tables, "totals_extract"), root, run_date)
 
 
 # --- curation -------------------------------------------------------------------------
 
 
-def curate_player_stats(spark: SparkSession, tables: str) -> DataFrame:
-    table = _curated_snapshots(spark, tables)
+def curate_player_stats(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
+    """``run_date`` stamps the rows (default: today)."""
+    table = _curated_snapshots(spark, tables, run_date)
     return table.read().select(*CURATED_STATS_COLUMNS)
 
 
-def curate_player_metadata(spark: SparkSession, tables: str) -> DataFrame:
+def curate_player_metadata(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
+    """``run_date`` stamps the rows (default: today)."""
     root = storage.new_work_dir(spark, "player-metadata")
-    table = profiles.run_metadata_curation(spark, _t(spark, tables, "profile_extract"), root)
+    table = profiles.run_metadata_curation(spark, _t(spark, tables, "profile_extract"), root, run_date)
     return table.read().select(*profiles.METADATA_COLUMNS)
 
 
@@ -82,7 +84,10 @@ def merge_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, tables: str) -> DataFrame:
-    return profiles.profile_history(_t(spark, tables, "profile_extract"))
+    """The history as it is written to its own table."""
+    path = f"{storage.new_work_dir(spark, 'profile-history')}/profile_history"
+    profiles.profile_history(_t(spark, tables, "profile_extract")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def profile_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,23 +98,23 @@ def profile_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_scorer_country(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.top_scorer_country(_final_stats(spark, tables), _final_metadata(spark, tables))
+    return reports.top_scorer_country(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables))
 
 
 def stats_with_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.stats_with_profile(_final_stats(spark, tables), _final_metadata(spark, tables))
+    return reports.stats_with_profile(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables))
 
 
 def players_without_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.players_without_profile(_final_stats(spark, tables), _final_metadata(spark, tables))
+    return reports.players_without_profile(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables))
 
 
 def report_totals_averages(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.report_totals_averages(_final_stats(spark, tables))
+    return reports.report_totals_averages(_final_stats(spark, tables, ranks=False))
 
 
 def report_shooting(spark: SparkSession, tables: str, min_attempts: int = 0) -> DataFrame:
-    return reports.report_shooting(_final_stats(spark, tables), min_attempts)
+    return reports.report_shooting(_final_stats(spark, tables, ranks=False), min_attempts)
 
 
 def report_efficiency(spark: SparkSession, tables: str, min_attempts: int = 0) -> DataFrame:
@@ -125,11 +130,11 @@ def rate_leaders(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def country_leaders(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    return reports.country_leaders(_final_stats(spark, tables), _final_metadata(spark, tables), k)
+    return reports.country_leaders(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables), k)
 
 
 def position_averages(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.position_averages(_final_stats(spark, tables), _final_metadata(spark, tables))
+    return reports.position_averages(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables))
 
 
 def draft_class_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,11 +146,11 @@ def body_metrics_by_position(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def team_mismatch(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.team_mismatch(_final_stats(spark, tables), _final_metadata(spark, tables), _t(spark, tables, "teams"))
+    return reports.team_mismatch(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables), _t(spark, tables, "teams"))
 
 
 def metric_correlations(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.metric_correlations(_final_stats(spark, tables))
+    return reports.metric_correlations(_final_stats(spark, tables, ranks=False))
 
 
 # --- extracts, responses and events -------------------------------------------------------
@@ -209,8 +214,8 @@ def raw_csv_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _feed(fn):
-    def job(spark: SparkSession, tables: str) -> DataFrame:
-        return fn(_t(spark, tables, "game_log"))
+    def job(spark: SparkSession, tables: str, **parameters) -> DataFrame:
+        return fn(_t(spark, tables, "game_log"), **parameters)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -218,7 +223,6 @@ def _feed(fn):
 
 
 game_log_current = _feed(feed.current_rows)
-game_log_validation = _feed(feed.game_log_validation)
 late_game_rows = _feed(feed.late_game_rows)
 double_double_audit = _feed(feed.double_double_audit)
 player_name_variants = _feed(feed.player_name_variants)
@@ -245,6 +249,12 @@ elo_team_ratings = _feed(teams.elo_team_ratings)
 team_strength_ratings = _feed(teams.team_strength_ratings)
 
 
+def game_log_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Write current rows to a clean and a quarantine table; the quarantine's keys and reasons."""
+    root = storage.new_work_dir(spark, "validation")
+    return feed.write_validated(_t(spark, tables, "game_log"), f"{root}/clean", f"{root}/quarantine")
+
+
 def unknown_team_rows(spark: SparkSession, tables: str) -> DataFrame:
     return feed.unknown_team_rows(_t(spark, tables, "game_log"), _t(spark, tables, "teams"))
 
@@ -384,14 +394,14 @@ def declared_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sql_view(spark: SparkSession, tables: str) -> DataFrame:
-    """The curated tables exposed to SQL by name, queried with Spark SQL."""
-    _final_stats(spark, tables).createOrReplaceTempView("player_stats")
+    """The curated tables exposed to SQL by name, here for scoring by country and position."""
+    stats.stats_table(spark, _t(spark, tables, "totals_extract"), ranks=False).createOrReplaceTempView("player_stats")
     _final_metadata(spark, tables).createOrReplaceTempView("player_metadata")
     return spark.sql(
         """
-        SELECT t.player_name, t.pts_per_game, m.country
-        FROM player_stats t LEFT JOIN player_metadata m ON t.player_id = m.player_id
-        WHERE t.pts_per_game = (SELECT MAX(pts_per_game) FROM player_stats)
+        SELECT country, position, count(*) AS players, round(avg(pts_per_game), 2) AS mean_pts_per_game
+        FROM player_metadata JOIN player_stats USING (player_id)
+        GROUP BY country, position
         """
     )
 

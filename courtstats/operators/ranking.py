@@ -1,19 +1,18 @@
 """Exact ranks and top-k at scale.
 
 ``rank()`` over an unpartitioned window sends every row to one task.  Ranks
-with gaps depend only on how many rows hold each value, so the work here is
-done on value counts instead:
+with gaps depend only on how many rows hold each value, so full ranks are
+worked out on value counts:
 
 1. all ranked columns are unpivoted and counted per (group, metric, value) -
    one distributed aggregation with map-side combining, however skewed;
 2. per (group, metric) the running sum of counts over the ordered distinct
-   values gives ``rank = 1 + rows ranked ahead``; this window holds distinct
-   values, whose number is bounded by the value domain (rounded rates, counts),
-   not by the number of rows;
-3. the rank table is written to the checkpoint folder, folded into one row per
-   group holding a value -> rank map per metric, and joined back once on the
-   group.  It is broadcast only when its size (map entries) is within
-   ``broadcast_rows``; otherwise a shuffle join on the group is used.
+   values gives ``rank = 1 + rows ranked ahead``;
+3. an ordinary equi-join on group, metric and value gives every row its ranks,
+   for all ranked columns at once.
+
+The first ranks of a group need no such table: a filter on ``rank()`` lets
+Spark trim each group before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest rank table (rows) that is broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class RankSpec:
@@ -45,128 +41,53 @@ class RankSpec:
         return (not self.descending) if self.nulls_first is None else self.nulls_first
 
 
+def _cells(specs: list[RankSpec]) -> Column:
+    """One row per ranked column: its number and value."""
+    pairs = [F.struct(F.lit(i).alias("_metric"), F.col(s.value).cast("double").alias("_value")) for i, s in enumerate(specs)]
+    return F.inline(F.array(*pairs))
+
+
 def rank_table(df: DataFrame, specs: list[RankSpec], partition_by: list[str] | None = None) -> DataFrame:
     """(partition columns..., ``_metric``, ``_value``, ``_rank``) for every distinct value."""
     parts = list(partition_by or [])
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("_metric"),
-                    F.col(s.value).cast("double").alias("_value"),
-                    F.lit(s.descending).alias("_desc"),
-                    F.lit(s.nulls_go_first).alias("_nulls_first"),
-                )
-                for i, s in enumerate(specs)
-            ]
-        )
-    ).alias("_cell")
-    counts = (
-        df.select(*parts, cells)
-        .select(*parts, "_cell.*")
-        .groupBy(*parts, "_metric", "_desc", "_nulls_first", "_value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    null_slot = F.when(F.col("_value").isNull(), F.when(F.col("_nulls_first"), 0).otherwise(2)).otherwise(1)
-    signed = F.when(F.col("_desc"), -F.col("_value")).otherwise(F.col("_value"))
-    w = (
-        Window.partitionBy(*parts, "_metric")
-        .orderBy(null_slot, signed)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ahead = F.sum("_n").over(w) - F.col("_n")
-    return counts.select(*parts, "_metric", "_value", (ahead + 1).cast("int").alias("_rank"))
-
-
-def sized_for_join(table: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialize a small lookup table (cutting its lineage) and broadcast it
-    only if its row count is within ``broadcast_rows``."""
-    table = table.checkpoint(eager=True)
-    return F.broadcast(table) if table.count() <= broadcast_rows else table
-
-
-def rank_lookup(table: DataFrame, n_metrics: int, partition_by: list[str]) -> DataFrame:
-    """One row per group holding, for each metric, a map from value to rank and
-    the rank of NULL (map keys cannot be NULL)."""
-    aggs = []
-    for i in range(n_metrics):
-        mine = F.col("_metric") == i
-        aggs.append(
-            F.map_from_entries(
-                F.collect_list(F.when(mine & F.col("_value").isNotNull(), F.struct("_value", "_rank")))
-            ).alias(f"_ranks_{i}")
-        )
-        aggs.append(F.max(F.when(mine & F.col("_value").isNull(), F.col("_rank"))).alias(f"_null_rank_{i}"))
-    keys = partition_by or []
-    grouped = table.groupBy(*keys) if keys else table.groupBy(F.lit(0).alias("_all"))
-    return grouped.agg(*aggs)
-
-
-def with_ranks(
-    df: DataFrame,
-    specs: list[RankSpec],
-    partition_by: list[str] | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+    counts = df.select(*parts, _cells(specs)).groupBy(*parts, "_metric", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    descending = F.col("_metric").isin([i for i, s in enumerate(specs) if s.descending])
+    nulls_first = F.col("_metric").isin([i for i, s in enumerate(specs) if s.nulls_go_first])
+    null_slot = F.when(F.col("_value").isNotNull(), 1).when(nulls_first, 0).otherwise(2)
+    signed = F.when(descending, -F.col("_value")).otherwise(F.col("_value"))
+    ahead = Window.partitionBy(*parts, "_metric").orderBy(null_slot, signed).rowsBetween(Window.unboundedPreceding, -1)
+    rank = 1 + F.coalesce(F.sum("_n").over(ahead), F.lit(0))
+    return counts.select(*parts, "_metric", "_value", rank.cast("int").alias("_rank"))
+
+
+def with_ranks(df: DataFrame, specs: list[RankSpec], partition_by: list[str] | None = None) -> DataFrame:
     """``df`` with one int rank column per spec, ranked within ``partition_by``
     groups (the whole frame when empty), with gaps (1, 1, 3).
 
-    All ranked columns are looked up through one join with a single row per
-    group that maps each metric's distinct values to their ranks.  That lookup
-    is materialized and counted (in map entries) before it may be broadcast.
+    Rows whose group columns are NULL form a group of their own.  The rows are
+    written once to the checkpoint folder, since counting and joining read them.
     """
     if not specs:
         return df
     parts = list(partition_by or [])
-    table = rank_table(df, specs, parts).checkpoint(eager=True)
-    lookup = rank_lookup(table, len(specs), parts)
-    if parts:
-        if table.count() <= broadcast_rows:
-            lookup = F.broadcast(lookup)
-        renamed = lookup.select(*[F.col(p).alias(f"_rp_{p}") for p in parts], *[c for c in lookup.columns if c not in parts])
-        cond: Column = F.lit(True)
-        for p in parts:
-            cond = cond & (F.col(p) == F.col(f"_rp_{p}"))
-        joined = df.join(renamed, cond, "left")
-        field = F.col
-    else:
-        # One group: its single lookup row is a scalar subquery, computed once
-        # and shipped with the tasks, instead of a join on a constant key.
-        only = lookup.drop("_all")
-        row = only.select(F.struct(*only.columns).alias("_lookup")).scalar()
-        joined = df.withColumn("_lookup", row)
-        field = F.col("_lookup").getField
-    ranks = [
-        F.when(F.col(s.value).isNull(), field(f"_null_rank_{i}"))
-        .otherwise(F.try_element_at(field(f"_ranks_{i}"), F.col(s.value).cast("double")))
-        .cast("int")
-        .alias(s.out)
-        for i, s in enumerate(specs)
-    ]
-    return joined.select(*[F.col(c) for c in df.columns], *ranks)
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    table = rank_table(rows, specs, parts).withColumnsRenamed({c: f"_of{c}" for c in [*parts, "_metric", "_value"]})
+    same = F.lit(True)
+    for c in [*parts, "_metric", "_value"]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of{c}"))
+    found = rows.select("_row", *parts, _cells(specs)).join(table, same)
+    ranks = found.groupBy("_row").agg(*[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(s.out) for i, s in enumerate(specs)])
+    return rows.join(ranks, "_row").select(*[rows[c] for c in df.columns], *[ranks[s.out] for s in specs])
 
 
 def top_k_with_ties(
-    df: DataFrame,
-    value: str,
-    k: int,
-    out: str = "rank",
-    partition_by: list[str] | None = None,
-    descending: bool = True,
-    broadcast_rows: int = BROADCAST_ROWS,
+    df: DataFrame, value: str, k: int, out: str = "rank", partition_by: list[str] | None = None, descending: bool = True
 ) -> DataFrame:
     """Rows whose rank (with gaps) within their group is at most ``k``; all ties
-    are kept.  NULL values are never selected.  Only the (group, value) pairs
-    that qualify are joined back, so the lookup is at most groups x k rows."""
-    parts = list(partition_by or [])
-    present = df.where(F.col(value).isNotNull())
-    spec = RankSpec(value, out, descending)
-    table = rank_table(present, [spec], parts).where(F.col("_rank") <= k)
-    table = sized_for_join(table.select(*[F.col(p).alias(f"_rp_{p}") for p in parts], "_value", F.col("_rank").alias(out)), broadcast_rows)
-    cond: Column = F.col(value).cast("double") == F.col("_value")
-    for p in parts:
-        cond = cond & (F.col(p) == F.col(f"_rp_{p}"))
-    return present.join(table, cond, "inner").drop("_value", *[f"_rp_{p}" for p in parts])
+    are kept.  NULL values are never selected."""
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    ranked = F.rank().over(Window.partitionBy(*(partition_by or [])).orderBy(order))
+    return df.where(F.col(value).isNotNull()).withColumn(out, ranked).where(F.col(out) <= k)
 
 
 def rows_at_best(df: DataFrame, value: str, partition_by: list[str] | None = None, highest: bool = True) -> DataFrame:

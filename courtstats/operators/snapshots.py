@@ -60,5 +60,9 @@ class SnapshotTable:
         return self.read(version)
 
     def history(self) -> DataFrame:
-        """All versions with a ``snapshot_id`` bigint column, for pruned reads."""
-        return self.spark.read.parquet(self.root).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+        """All complete versions with a ``snapshot_id`` bigint column, for pruned reads."""
+        paths = [self.path(version) for version in self.versions()]
+        if not paths:
+            raise UnknownVersionError(f"{self.root} has no versions")
+        rows = self.spark.read.option("basePath", self.root).parquet(*paths)
+        return rows.withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))

@@ -85,12 +85,14 @@ def game_log_validation(game_log: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") > 0).select(*GAME_ROW_KEY, "ingested_at", "reasons")
 
 
-def write_validated(game_log: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_validated(game_log: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write passing current rows to ``clean_path`` and failing ones, with their
-    reasons, to ``quarantine_path``; the check runs once over a checkpointed frame."""
+    reasons, to ``quarantine_path``; the check runs once over a checkpointed frame.
+    Returns the quarantine's keys and reasons."""
     checked = validate(current_rows(game_log)).checkpoint(eager=True)
     checked.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
     checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_path)
+    return game_log.sparkSession.read.parquet(quarantine_path).select(*GAME_ROW_KEY, "ingested_at", "reasons")
 
 
 def late_game_rows(game_log: DataFrame, lag_days: float = 2.0) -> DataFrame:
@@ -105,9 +107,7 @@ def late_game_rows(game_log: DataFrame, lag_days: float = 2.0) -> DataFrame:
 
 def unknown_team_rows(game_log: DataFrame, teams: DataFrame) -> DataFrame:
     """Current rows whose team is missing or unknown, or whose opponent is unknown."""
-    from courtstats.plans.teams import team_dimension
-
-    known = team_dimension(teams).select("team_id")
+    known = teams.select("team_id")
     cur = current_rows(game_log)
     t = known.select(F.col("team_id").alias("_t"), F.lit(True).alias("_team_known"))
     o = known.select(F.col("team_id").alias("_o"), F.lit(True).alias("_opp_known"))

@@ -52,10 +52,10 @@ def stage_profile_extracts(raw: DataFrame, run_date=None, extract_col: str = "ex
     typed = apply_mapping(raw, PROFILE_MAPPING, keep=[extract_col]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
     )
-    keyed = clean_profiles(typed.where(F.col("player_id").isNotNull()).repartition("player_id"), run_date).distinct()
+    keyed = typed.where(F.col("player_id").isNotNull()).repartition("player_id").distinct()
     keyed = fail_on_conflicts(keyed, [extract_col, "player_id"], "player_id")
-    unkeyed = clean_profiles(typed.where(F.col("player_id").isNull()), run_date).distinct()
-    return keyed.unionByName(unkeyed).select(extract_col, *METADATA_COLUMNS)
+    unkeyed = typed.where(F.col("player_id").isNull()).distinct()
+    return clean_profiles(keyed.unionByName(unkeyed), run_date).select(extract_col, *METADATA_COLUMNS)
 
 
 def final_metadata(staged: DataFrame, upto: int | None = None, extract_col: str = "extract_id") -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from courtstats.operators.ranking import rows_at_best, top_k, top_k_with_ties
 from courtstats.schemas import PER_GAME_RATES
-from courtstats.plans.teams import team_dimension
 
 RATE_COLUMNS = [rate for rate, _ in PER_GAME_RATES] + ["pts_per_shot"]
 
@@ -131,7 +130,7 @@ def body_metrics_by_position(metadata: DataFrame) -> DataFrame:
 
 def team_mismatch(stats: DataFrame, metadata: DataFrame, teams: DataFrame) -> DataFrame:
     """Players whose profile team differs exactly from the team of their stats."""
-    names = team_dimension(teams).select(F.col("team_id").alias("_tid"), F.col("team_name").alias("stats_team"))
+    names = teams.select(F.col("team_id").alias("_tid"), F.col("team_name").alias("stats_team"))
     joined = with_profile(stats, metadata, "inner")
     named = joined.join(names, joined["team_id"] == names["_tid"], "inner")
     return named.where(

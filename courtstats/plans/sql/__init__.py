@@ -29,20 +29,7 @@ def query_sql(name: str) -> str:
     return _expand(_read(f"{name}.sql"))
 
 
-# Queries whose result has two columns whose names differ only in case
-# (player_id and PLAYER_ID).  DuckDB renames one of them, so their reference
-# SQL states the values by position only.
-CASE_CLASHING = frozenset({"parse_profile_responses"})
-
-
-def reference_sql(include_case_clashing: bool = False) -> dict[str, str]:
-    """Expanded reference SQL of every query that has one; queries whose column
-    names DuckDB cannot reproduce are left out unless asked for."""
-    out = {}
-    for entry in resources.files(__package__).iterdir():
-        n = entry.name
-        if n.endswith(".sql") and not n.startswith("_"):
-            name = n[:-4]
-            if include_case_clashing or name not in CASE_CLASHING:
-                out[name] = query_sql(name)
-    return dict(sorted(out.items()))
+def reference_sql() -> dict[str, str]:
+    """Expanded reference SQL of every query that has one."""
+    names = (entry.name for entry in resources.files(__package__).iterdir())
+    return {n[:-4]: query_sql(n[:-4]) for n in sorted(names) if n.endswith(".sql") and not n.startswith("_")}

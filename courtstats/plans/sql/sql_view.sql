@@ -1,5 +1,8 @@
--- every player tied for the best points per game, with the profile country
-WITH @player_stats@, @player_metadata@
-SELECT s.player_name, s.pts_per_game, m.country
-FROM player_stats s LEFT JOIN player_metadata m ON s.player_id = m.player_id
-WHERE s.pts_per_game = (SELECT max(pts_per_game) FROM player_stats)
+-- players and mean scoring by country and position
+WITH @player_stats@, @player_metadata@,
+scoring AS (
+  SELECT country, "position", pts_per_game
+  FROM player_metadata INNER JOIN player_stats USING (player_id)
+)
+SELECT country, "position", count(*) AS players, round(avg(pts_per_game), 2) AS mean_pts_per_game
+FROM scoring GROUP BY ALL

@@ -23,7 +23,7 @@ from courtstats import storage
 from courtstats.functions.rates import guarded_ratio
 from courtstats.operators.dedupe import fail_on_conflicts
 from courtstats.operators.mapping import apply_mapping
-from courtstats.operators.merge import apply_in_order, upsert
+from courtstats.operators.merge import apply_in_order
 from courtstats.operators.ranking import RankSpec, with_ranks
 from courtstats.operators.snapshots import SnapshotTable
 from courtstats.schemas import PER_GAME_RATES, PLAYER_STATS_SCHEMA, RATE_RANKS, RAW_TOTALS_COLUMNS, STATS_MAPPING
@@ -37,11 +37,13 @@ def ingestion_stamp(run_date: dt.date | str | None) -> Column:
     return F.current_date() if run_date is None else F.lit(str(run_date)).cast("date")
 
 
-def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extract_id") -> DataFrame:
+def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extract_id", ranks: bool = True) -> DataFrame:
     """Raw text totals (one row per player per extract) -> curated rows per extract.
 
     Columns are matched by name ignoring case; a missing mapped column is an
-    error.  Output: ``extract_col`` plus the 81 player_stats columns.
+    error.  Output: ``extract_col`` plus the 81 player_stats columns; without
+    ``ranks`` the eight rate ranks are NULL, which saves ranking where no one
+    reads them.
     """
     typed = apply_mapping(raw, STATS_MAPPING, keep=[extract_col]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
@@ -62,11 +64,11 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
         *[guarded_ratio(num, "gp", 1).alias(rate) for rate, num in PER_GAME_RATES],
         guarded_ratio("pts", "fga", 2).alias("pts_per_shot"),
     )
-    # Ranking reads the rows twice (value counts, then the lookup join): write
-    # them once to the checkpoint folder so typing and dedupe run a single time.
-    rated = rated.checkpoint(eager=True)
     specs = [RankSpec(rate, rank, descending) for rank, rate, descending in RATE_RANKS]
-    ranked = with_ranks(rated, specs, partition_by=[extract_col])
+    if ranks:
+        ranked = with_ranks(rated, specs, partition_by=[extract_col])
+    else:
+        ranked = rated.select("*", *[F.lit(None).cast("int").alias(s.out) for s in specs])
     return ranked.select(extract_col, *STATS_COLUMNS)
 
 
@@ -75,9 +77,11 @@ def final_stats(staged: DataFrame, upto: int | None = None, extract_col: str = "
     return apply_in_order(staged, "player_id", extract_col, upto).select(*STATS_COLUMNS)
 
 
-def stats_table(spark: SparkSession, totals_extract: DataFrame, run_date=None, upto: int | None = None) -> DataFrame:
-    """Final (or version ``upto``) player_stats straight from landed extracts, no files written."""
-    return final_stats(stage_stats_extracts(totals_extract, run_date), upto)
+def stats_table(
+    spark: SparkSession, totals_extract: DataFrame, run_date=None, upto: int | None = None, ranks: bool = True
+) -> DataFrame:
+    """Final (or version ``upto``) player_stats straight from landed extracts."""
+    return final_stats(stage_stats_extracts(totals_extract, run_date, ranks=ranks), upto)
 
 
 # --- versioned writes -------------------------------------------------------
@@ -133,32 +137,13 @@ def write_versions(
         storage.touch(table.spark, f"{table.path(v)}/_SUCCESS")
 
 
-def apply_extracts(table: SnapshotTable, staged: DataFrame, ids: list[int], extract_col: str = "extract_id") -> list[int]:
-    """Apply staged extracts ``ids`` to the newest stored version below them,
-    writing one version each.  Versions already stored are skipped (a replay);
-    an extract older than a stored version is an error.  Returns the ids written."""
-    stored = table.versions()
-    todo = sorted(i for i in ids if i not in set(stored))
-    if not todo:
-        return []
-    if stored and stored[-1] > todo[0]:
-        raise ValueError(f"extract {todo[0]} arrived after version {stored[-1]} was applied")
-    base_version = table.latest_version(below=todo[0])
+def apply_extracts(table: SnapshotTable, staged: DataFrame, ids: list[int], extract_col: str = "extract_id") -> None:
+    """Write one version for each of the staged extracts ``ids``, on top of the
+    newest stored version below them.  Versions already stored are replaced, so
+    ``ids`` must hold every later extract as well."""
+    base_version = table.latest_version(below=min(ids))
     base = table.read(base_version) if base_version is not None else None
-    write_versions(staged.where(F.col(extract_col).isin(todo)), table, todo, base, base_version, extract_col=extract_col)
-    return todo
-
-
-def apply_extract(table: SnapshotTable, increment: DataFrame, version: int, key: str = "player_id") -> None:
-    """Write version ``version`` as the newest version below it upserted with
-    ``increment``.  Replaying the same version rewrites the same rows."""
-    later = [v for v in table.versions() if v > version]
-    if later:
-        raise ValueError(f"extract {version} arrived after version {later[-1]} was applied")
-    prev = table.latest_version(below=version)
-    schema = increment.schema
-    target = table.read_or_empty(prev, schema).select(*increment.columns)
-    table.write(upsert(target, increment, key), version)
+    write_versions(staged, table, sorted(ids), base, base_version, extract_col=extract_col)
 
 
 def run_stats_curation(spark: SparkSession, totals_extract: DataFrame, root: str, run_date=None) -> SnapshotTable:

@@ -8,6 +8,8 @@ computed together and a side can see its opponent without a self-join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,17 +20,6 @@ from courtstats.operators.ranking import RankSpec, with_ranks
 from courtstats.plans.feed import REGULAR_SEASON, current_rows
 from courtstats.schemas import TEAM_PSEUDO_PLAYER_ID
 
-# The team dimension is a fixed list of franchises; larger means a wrong input.
-MAX_TEAMS = 10_000
-
-
-def team_dimension(teams: DataFrame) -> DataFrame:
-    """The team table, broadcast after checking it is dimension-sized."""
-    n = teams.count()
-    if n > MAX_TEAMS:
-        raise ValueError(f"team table has {n} rows; expected a dimension of at most {MAX_TEAMS}")
-    return F.broadcast(teams)
-
 
 def _side_fields(home: bool) -> list:
     mine = F.col("is_home") == F.lit(home)
@@ -95,7 +86,7 @@ def team_standings(game_log: DataFrame, teams: DataFrame) -> DataFrame:
     rec = s.groupBy("team_id", "season", "season_type").agg(
         F.count(F.lit(1)).cast("int").alias("games"), F.count(F.when(F.col("won"), 1)).cast("int").alias("wins")
     )
-    conf = team_dimension(teams).select(F.col("team_id").alias("_tid"), "conference")
+    conf = teams.select(F.col("team_id").alias("_tid"), "conference")
     rec = rec.join(conf, rec["team_id"] == conf["_tid"], "left").drop("_tid").select(
         "team_id", "season", "season_type", "conference", "games", "wins",
         (F.col("games") - F.col("wins")).cast("int").alias("losses"),
@@ -156,25 +147,28 @@ def rated_games(game_log: DataFrame, season_types: list[str]) -> DataFrame:
 ELO_SCHEMA = "season string, team_id bigint, games bigint, final_rating double"
 
 
-def elo_season(start: float = 1500.0, k: float = 20.0, home_advantage: float = 100.0):
-    """Grouped-map function: replay one season's games in date order."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["game_date", "game_id"], kind="mergesort")
-        rating: dict[int, float] = {}
-        played: dict[int, int] = {}
-        for h, a, won in zip(pdf["home_team_id"], pdf["away_team_id"], pdf["home_won"]):
-            rh, ra = rating.get(h, start), rating.get(a, start)
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - home_advantage) / 400.0))
-            delta = k * ((1.0 if won else 0.0) - expected)
-            rating[h], rating[a] = rh + delta, ra - delta
-            played[h] = played.get(h, 0) + 1
-            played[a] = played.get(a, 0) + 1
-        season = pdf["season"].iloc[0] if len(pdf) else None
-        return pd.DataFrame(
-            {"season": [season] * len(rating), "team_id": list(rating), "games": [played[t] for t in rating],
-             "final_rating": [rating[t] for t in rating]}
-        )
+def replay_seasons(start: float = 1500.0, k: float = 20.0, home_advantage: float = 100.0):
+    """Replay games sorted by season and date, keeping only the ratings of the current season."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        season, rating, played = None, {}, {}
+
+        def finished() -> pd.DataFrame:
+            rows = [(season, team, played[team], rating[team]) for team in rating]
+            return pd.DataFrame(rows, columns=["season", "team_id", "games", "final_rating"])
+
+        for games in batches:
+            for now, home, away, won in zip(games["season"], games["home_team_id"], games["away_team_id"], games["home_won"]):
+                if now != season:
+                    yield finished()
+                    season, rating, played = now, {}, {}
+                ours, theirs = rating.get(home, start), rating.get(away, start)
+                expected = 1.0 / (1.0 + 10.0 ** ((theirs - ours - home_advantage) / 400.0))
+                delta = k * ((1.0 if won else 0.0) - expected)
+                rating[home], rating[away] = ours + delta, theirs - delta
+                played[home] = played.get(home, 0) + 1
+                played[away] = played.get(away, 0) + 1
+        yield finished()
 
     return run
 
@@ -182,14 +176,14 @@ def elo_season(start: float = 1500.0, k: float = 20.0, home_advantage: float = 1
 def elo_team_ratings(game_log: DataFrame) -> DataFrame:
     """Elo ratings replayed game by game within each season.
 
-    The update is sequential, so each season is one group handled in pandas;
-    Spark builds the game list and runs seasons in parallel.  A group is one
-    season's schedule (a few thousand games at most), not a share of the feed.
+    The update is sequential, so a season's games go to one task, but only as a
+    sorted stream of batches: what a task holds are the teams' ratings.
     """
     g = rated_games(game_log, [REGULAR_SEASON, "Playoffs"]).select(
         "season", "game_date", "game_id", "home_team_id", "away_team_id", "home_won"
     )
-    return g.groupBy("season").applyInPandas(elo_season(), ELO_SCHEMA)
+    in_order = g.repartition("season").sortWithinPartitions("season", "game_date", "game_id")
+    return in_order.mapInPandas(replay_seasons(), ELO_SCHEMA)
 
 
 STRENGTH_SCHEMA = "season string, team_id bigint, games bigint, rating double"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from courtstats import storage
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -25,11 +27,15 @@ def stream_table(
 ) -> DataFrame:
     """The same table as a file stream.
 
-    Each new file under ``root`` whose name matches ``pattern`` (default
-    ``<table>.parquet``) is read once, tracked by the query's checkpoint.  The
+    Each new file is read once, tracked by the query's checkpoint: those under
+    ``root`` whose name matches ``pattern``, or without a pattern the table's
+    own file, or the files in it when the table is a folder.  The
     schema is given or taken from the table, never inferred per file.
     """
     schema = schema or read_table(spark, root, name).schema
+    path = table_path(root, name)
+    if pattern is None and storage.is_folder(spark, path):
+        root, pattern = path, "*.parquet"
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
     for key, value in options.items():
         reader = reader.option(key, value)

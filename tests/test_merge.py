@@ -58,7 +58,7 @@ def test_versions_are_snapshots_and_unknown_fails(spark, scratch):
     # A version written incrementally after the others equals the one-job write.
     inc = SnapshotTable(spark, f"{scratch}/incremental")
     for k in ids:
-        stats.apply_extract(inc, staged.where(F.col("extract_id") == k).drop("extract_id"), k)
+        stats.apply_extracts(inc, staged.where(F.col("extract_id") == k), [k])
     last = table.read(ids[-1])
     assert inc.read(ids[-1]).select(*last.columns).exceptAll(last).count() == 0
 

@@ -22,7 +22,7 @@ def test_ranked_staging_has_no_single_partition_exchange_or_python(spark):
 
 
 def test_season_totals_push_filters_and_prune_columns(spark):
-    totals = extracts.season_totals(read_table(spark, data_dir("sf0.01"), "game_log"))
+    totals = extracts.unranked_totals(read_table(spark, data_dir("sf0.01"), "game_log"))
     text = plan_text(totals)
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and all("EqualTo(season,2024-25)" in line and "LessThanOrEqual(game_date" in line for line in pushed)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from courtstats import jobs
-from courtstats.plans.sql import CASE_CLASHING, reference_sql
+from courtstats.plans.sql import reference_sql
 from tests.compare import close, duckdb_over, first_difference, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
 
-SQL = reference_sql(include_case_clashing=True)
+SQL = reference_sql()
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +21,7 @@ def duck():
 def test_job_matches_reference_sql(spark, duck, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.01"))
     cols, expected = rows_of_duckdb(duck, SQL[name])
-    if name in CASE_CLASHING:
-        assert [c.lower() for c in df.columns] == [c.lower().rstrip("_1") for c in cols]
-    else:
-        assert df.columns == cols
+    assert df.columns == cols
     got = rows_of_spark(df)
     assert close(got, expected), first_difference(got, expected)
 
