@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,18 +40,37 @@ def _memory(tokenizer: str) -> tuple:
     return Tokenizer.from_str(tokenizer), {}
 
 
-def _encoded(model, words: list[bytes]) -> dict[bytes, bytes]:
+def _encoded(model, words: list[str]) -> dict[str, bytes]:
     """The ids of each word, encoded as one list, which costs half as much as word by word."""
     out = {}
     for i in range(0, len(words), 1000):  # an encoding takes far more memory than its ids
         some = words[i : i + 1000]
-        found = model.encode([word.decode() for word in some], is_pretokenized=True, add_special_tokens=False)
+        found = model.encode(some, is_pretokenized=True, add_special_tokens=False)
         ids = array("I", found.ids).tobytes()
         ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))).tolist()
         out.update({word: ids[a:b] for word, a, b in zip(some, [0, *ends], ends, strict=False)})
     return out
 
 
+def _token_ids(texts: list[bytes], tokenizer: str, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each closed by ``end``, and how many each text has."""
+    model, known = _memory(tokenizer)
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    words = split.values.dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    fresh = _encoded(model, [word for word in distinct if word not in known])
+    if len(known) < REMEMBERED:  # the words met first are mostly the frequent ones
+        known.update(fresh)
+    ids = [fresh[word] if word in fresh else known[word] for word in distinct] + [np.uint32(end).tobytes()]
+    table, sizes = np.frombuffer(b"".join(ids), np.uint32), np.array([len(x) // 4 for x in ids])
+    closes = split.offsets.to_numpy()[1:]
+    word = np.insert(words.indices.to_numpy(), closes, len(distinct))
+    counts = sizes[word]
+    ends = np.cumsum(counts)
+    place = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - counts), counts) + np.arange(ends[-1])
+    return table[place], np.diff(ends[closes + np.arange(len(texts))], prepend=0)
+
+
 def tokenized(
     documents: DataFrame, tokenizer: str, capacity: int = 2048, text: str = "text", end: int = 0
 ) -> DataFrame:
@@ -68,30 +88,22 @@ def tokenized(
     others = [c for c in documents.columns if c not in (text, *added)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = _memory(tokenizer)
-        last = np.uint32(end).tobytes()
         for batch in batches:
             row = 0
-            for part in slices(batch[text], 1 << 18):
-                split = [x.split() for x in part]
-                fresh = _encoded(model, list({word for words in split for word in words if word not in known}))
-                if len(known) < REMEMBERED:  # the words met first are mostly the frequent ones
-                    known.update(fresh)
-                rows, number, pieces = [], [], []
-                for words in split:
-                    ids = b"".join([known[word] if word in known else fresh[word] for word in words]) + last
-                    cut = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
-                    pieces += cut
-                    number += range(len(cut))
-                    rows += [row] * len(cut)
-                    row += 1
-                kept = batch.select(others).take(pa.array(rows, pa.int64()))
+            for part in slices(batch[text]):
+                ids, sizes = _token_ids(part, tokenizer, end)
+                pieces = -(-sizes // capacity)
+                number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                lengths = np.minimum(np.repeat(sizes, pieces) - number * capacity, capacity)
+                ends = np.concatenate([[0], 4 * np.cumsum(lengths)]).astype(np.int32)
                 table = [
-                    pa.array(number, pa.int32()),
-                    pa.array(np.array(number, np.int64) * capacity),
-                    pa.array([len(x) // 4 for x in pieces], pa.int64()),
-                    pa.array(pieces, pa.binary()),
+                    pa.array(number.astype(np.int32)),
+                    pa.array(number * capacity),
+                    pa.array(lengths),
+                    pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
                 ]
+                kept = batch.select(others).take(pa.array(row + np.repeat(np.arange(len(part)), pieces)))
+                row += len(part)
                 yield pa.RecordBatch.from_arrays([*kept.columns, *table], [*others, *added])
 
     rows = documents.select(*[F.col(f"`{c}`") for c in others], F.col(text))
