@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from courtstats.plans import feed, profiles, stats, teams
 from courtstats.schemas import GAME_LOG_SCHEMA
@@ -157,3 +158,23 @@ def test_routing_starts_each_file_once_across_restarts(spark, scratch):
     assert len(started) == expected.count()
     runs = tables.latest(stream_events.RUNS)
     assert runs.count() == expected.count() == runs.select("event_id").distinct().count()
+
+
+def test_a_replayed_batch_starts_only_the_run_that_failed(spark, scratch):
+    from courtstats.streaming import events as stream_events
+
+    src, calls = data_dir("sf0.001"), []
+
+    def on_route(dataset: str, key: str) -> None:
+        calls.append((dataset, key))
+        if len(calls) == 2:
+            raise RuntimeError("the second run fails once")
+
+    def run():
+        return stream_events.route_stream(stream_table(spark, src, "object_events"), f"{scratch}/out", on_route=on_route)
+
+    with pytest.raises(Exception, match="second run fails once"):
+        run()
+    routed = run().latest(stream_events.ROUTED).count()
+    assert calls[1] == calls[2]
+    assert len(calls) == routed + 1
