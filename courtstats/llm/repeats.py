@@ -224,7 +224,8 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     left goes.
     """
     spans = repeated_passages(documents, key, text, least).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    marked = documents.withColumn("_doc", identity(key, text)).join(spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
+    spans = settled(spans.withColumnRenamed("doc", "_doc"), "spans")
+    marked = documents.withColumn("_doc", identity(key, text)).join(spans, "_doc", "left")
     without = F.arrow_udf(_without, "string").asNondeterministic()  # else the filter below cuts every text a second time
     cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(without(text, "_spans"))
     kept = marked.withColumn("_cut", cut).where(F.col("_spans").isNull() | (F.trim("_cut") != ""))
