@@ -2,16 +2,19 @@
 
 Word suffixes are kept only where a minimiser of the text starts, so equal
 passages keep equal suffixes wherever they stand.  The kept suffixes are sorted
-over the whole corpus and each is compared with its neighbour; a match is then
-extended word by word to the left and right.  Every passage of at least
-``LEAST`` words that repeats has a kept suffix, and shorter matches are dropped
-after extension.
+over the whole corpus and each is compared with its neighbour.  Every passage
+of at least ``LEAST`` words that repeats has a kept suffix in both places.
+
+A neighbour may share less of the passage than a document further off.  So
+where neighbours do not already account for the text around a shared suffix,
+whole windows of the least length are sorted and compared in the same way, and
+equal neighbours then always share a full passage.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,6 @@ REACH = 25
 LEAST = PREFIX + REACH - 1
 
 SUFFIXES = "array<struct<suffix:bigint,at:int>>"
-SURROUNDINGS = "array<struct<match:bigint,before:array<bigint>,after:array<bigint>>>"
 
 
 def minimisers(hashed: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -109,9 +111,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows([x[-1:] for x in kept], None, True)
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """``doc, at, other, other_at``: kept suffixes that equal one of the document before in the sorted order."""
-    suffixes = settled(texts.select("doc", F.inline(F.arrow_udf(_suffixes, SUFFIXES)("text"))), "suffixes")
+def _matches(suffixes: DataFrame) -> DataFrame:
+    """``suffix, doc, at, other, other_at``: suffixes that equal one of the document before in the sorted order."""
     ordered = suffixes.select("suffix", "doc", "at").repartitionByRange("suffix", "doc")
     ordered = ordered.sortWithinPartitions("suffix", "doc", "at")
     kind = "suffix bigint, doc bigint, at int, other bigint, other_at int, last boolean"
@@ -121,32 +122,74 @@ def _matches(texts: DataFrame) -> DataFrame:
     end = F.last(F.when(F.col("last"), F.struct("suffix", "doc", "at")), ignorenulls=True).over(before)
     across = compared.where("other IS NULL").select("suffix", "doc", "at", "last", end.alias("end"))
     across = across.where("NOT last AND suffix = end.suffix AND doc <> end.doc")
-    across = across.select("doc", "at", F.col("end.doc").alias("other"), F.col("end.at").alias("other_at"))
-    return compared.where("other IS NOT NULL").select("doc", "at", "other", "other_at").unionByName(across)
+    across = across.select("suffix", "doc", "at", F.col("end.doc").alias("other"), F.col("end.at").alias("other_at"))
+    return compared.where("other IS NOT NULL").drop("last").unionByName(across)
 
 
-def _surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """Hashes of the words before (nearest first) and after each wanted stretch of a text."""
-    out = []
-    asked = iter(wanted.to_pylist())
-    for part in slices(texts):
-        for text in part:
-            words, rows = text.split(), []
-            for want in next(asked):
-                start, end = want["start"], want["end"]
-                before = hashes(words[max(0, start - REACH) : start][::-1]).view(np.int64)
-                after = hashes(words[end : end + REACH]).view(np.int64)
-                rows.append({"match": want["match"], "before": before, "after": after})
-            out.append(rows)
-    item = pa.list_(pa.int64())
-    return pa.array(out, pa.list_(pa.struct([("match", pa.int64()), ("before", item), ("after", item)])))
+def _stretches(matches: DataFrame, width: int) -> DataFrame:
+    """``doc, other, shift, start, end`` of matches that are ``width`` words long."""
+    return matches.select("doc", "other", (F.col("at") - F.col("other_at")).alias("shift"), F.col("at").alias("start"), (F.col("at") + width).alias("end"))
+
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Stretches that touch or overlap along one diagonal as one."""
+    along = Window.partitionBy("doc", "other", "shift").orderBy("start")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    parts = stretches.withColumn("_new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    parts = parts.withColumn("_part", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("doc", "other", "shift", "_part").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_part")
 
-def _common(a: str, b: str) -> Column:
-    """How many leading items two arrays share."""
-    differs = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
-    first = F.array_position(differs, True)
-    return F.when(first > 0, first - 1).otherwise(F.size(differs)).cast("int")
+
+def _windows(width: int) -> Callable[[pa.Array, pa.Array, pa.Array], pa.Array]:
+    """Windows of ``width`` words that hold a shared suffix and do not lie in a stretch already found."""
+
+    def find(texts: pa.Array, shared: pa.Array, found: pa.Array) -> pa.Array:
+        counts, windows, places = [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        asked = zip(shared, found, strict=True)
+        for part in slices(texts):
+            for text in part:
+                suffixes, stretches = next(asked)
+                hashed = hashes(text.split())
+                rolled = grams(hashed, width).view(np.int64)
+                held = np.isin(grams(hashed, PREFIX).view(np.int64), suffixes.values.to_numpy())
+                until = np.concatenate([[0], np.cumsum(held)])
+                left = until[width - PREFIX + 1 :][: len(rolled)] > until[: len(rolled)]
+                for stretch in stretches.as_py():
+                    left[stretch["start"] : stretch["end"] - width + 1] = False
+                at = np.flatnonzero(left)
+                counts.append(len(at))
+                windows.append(rolled[at])
+                places.append(at.astype(np.int32))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (windows, places)], ["suffix", "at"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), rows)
+
+    return find
+
+
+def _suffix_table(texts: DataFrame) -> DataFrame:
+    return settled(texts.select("doc", "key", F.inline(F.arrow_udf(_suffixes, SUFFIXES)("text"))), "suffixes")
+
+
+def _repeats(texts: DataFrame, suffixes: DataFrame, least: int) -> DataFrame:
+    """``doc, other, shift, start, end``: every run of ``least`` words that an earlier document has lies in one.
+
+    Documents are ordered by ``doc``.  The first that has a run is never listed
+    with it, so each run stays somewhere.
+    """
+    matches = _matches(suffixes)
+    long = settled(_merged(_stretches(matches, PREFIX)).where(F.col("end") - F.col("start") >= least), "stretches")
+    known = F.struct("start", "end")
+    nothing = F.lit(None).cast("struct<start:int,end:int>")
+    asked = (
+        matches.select("doc", "suffix", nothing.alias("known"))
+        .unionByName(matches.select(F.col("other").alias("doc"), "suffix", nothing.alias("known")))
+        .unionByName(long.select("doc", F.lit(None).cast("bigint").alias("suffix"), known.alias("known")))
+    )
+    # No more of either than the text has room for.
+    asked = asked.groupBy("doc").agg(F.collect_set("suffix").alias("shared"), F.collect_set("known").alias("known"))
+    windows = F.arrow_udf(_windows(least), SUFFIXES)("text", "shared", "known")
+    full = _matches(settled(texts.join(asked, "doc").select("doc", F.inline(windows)), "windows"))
+    return _merged(long.unionByName(_stretches(full, least)))
 
 
 def identity(key: str = "doc_id", text: str = "text") -> Column:
@@ -154,48 +197,28 @@ def identity(key: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
+def _identified(documents: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    if least < LEAST:
+        raise ValueError(f"passages must have at least {LEAST} words")
+    return documents.select(identity(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
+
+
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST) -> DataFrame:
     """``doc, key, start, end, other_key``: passages that also stand in another document, which keeps them.
 
     ``start`` and ``end`` number the words between white space.  Of the
     documents that share a passage all but one are listed, each with the key of
     another that has it; which one keeps it depends on a hash of the documents.
+    Where parts of a passage stand in different documents, it may be listed in
+    parts that overlap, each of at least ``least`` words.
     What repeats within one document only is not listed.  ``least``
     must be at least ``LEAST``.  Null, empty and shorter texts have none.
     """
-    if least < LEAST:
-        raise ValueError(f"passages must have at least {LEAST} words")
-    texts = documents.select(identity(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
-    # Neighbouring matches along one diagonal are one stretch.
-    along = Window.partitionBy("doc", "other", "shift").orderBy("at")
-    matches = _matches(texts.select("doc", "text")).withColumn("shift", F.col("at") - F.col("other_at"))
-    gap = F.coalesce(F.col("at") - F.lag("at").over(along) > PREFIX, F.lit(True))
-    stretches = matches.withColumn("_new", gap.cast("int")).withColumn("_part", F.sum("_new").over(along))
-    stretches = stretches.groupBy("doc", "other", "shift", "_part").agg(F.min("at").alias("start"), (F.max("at") + PREFIX).alias("end"))
-    stretches = stretches.withColumn("match", F.xxhash64("doc", "other", "shift", "start"))
-    stretches = settled(stretches.drop("_part"), "stretches")
-
-    asked = stretches.select("doc", F.struct("match", "start", "end").alias("want")).unionByName(
-        stretches.select(
-            F.col("other").alias("doc"),
-            F.struct("match", (F.col("start") - F.col("shift")).alias("start"), (F.col("end") - F.col("shift")).alias("end")).alias("want"),
-        )
-    )
-    asked = asked.groupBy("doc").agg(F.collect_list("want").alias("wants"))  # no more than the text has room for
-    around = texts.join(asked, "doc").select("doc", "key", F.explode(F.arrow_udf(_surroundings, SURROUNDINGS)("text", "wants")).alias("x"))
-    around = around.select("doc", "key", "x.*").dropDuplicates(["doc", "match"])  # documents may be repeated rows
-    both = stretches.join(around, ["match", "doc"])
-    there = around.select(
-        "match", F.col("doc").alias("other"), F.col("key").alias("other_key"), F.col("before").alias("b"), F.col("after").alias("a")
-    )
-    full = both.join(there, ["match", "other"]).select(
-        "doc",
-        "key",
-        (F.col("start") - _common("before", "b")).alias("start"),
-        (F.col("end") + _common("after", "a")).alias("end"),
-        "other_key",
-    )
-    return full.where(F.col("end") - F.col("start") >= least)
+    texts = _identified(documents, key, text, least)
+    suffixes = _suffix_table(texts)
+    keys = suffixes.select("doc", "key").distinct()
+    others = keys.select(F.col("doc").alias("other"), F.col("key").alias("other_key"))
+    return _repeats(texts, suffixes, least).join(keys, "doc").join(others, "other").select("doc", "key", "start", "end", "other_key")
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -223,7 +246,8 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     Texts without repeats stay as they are.  A document of which nothing is
     left goes.
     """
-    spans = repeated_passages(documents, key, text, least).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    texts = _identified(documents, key, text, least)
+    spans = _repeats(texts, _suffix_table(texts), least).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     spans = settled(spans.withColumnRenamed("doc", "_doc"), "spans")
     marked = documents.withColumn("_doc", identity(key, text)).join(spans, "_doc", "left")
     without = F.arrow_udf(_without, "string").asNondeterministic()  # else the filter below cuts every text a second time

@@ -134,6 +134,27 @@ def test_repeated_passages_are_found_in_full(documents):
     assert {k for pair in found for k in pair} == {1, 2, 4, 5, 8}
 
 
+def test_passages_are_found_past_documents_that_hold_less(spark):
+    texts = []
+    for p in range(8):
+        shared = words(f"p{p}_", 55)
+        texts += [words(f"a{p}_", 30) + shared + words(f"b{p}_", 30), words(f"c{p}_", 40) + shared]
+        texts += [words(f"d{p}_{i}_", 20) + shared[5:50] + words(f"e{p}_{i}_", 20) for i in range(12)]
+        texts += [words(f"f{p}_{i}_", 20) + shared[3:53] + words(f"g{p}_{i}_", 20) for i in range(p % 2)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = defaultdict(set)
+    for r in repeats.repeated_passages(frame).collect():
+        run = texts[r["key"]][r["start"] : r["end"]]
+        assert len(run) >= 50 and " ".join(run) in " ".join(texts[r["other_key"]])
+        found[r["key"]] |= set(range(r["start"], r["end"] - 49))
+    holders = defaultdict(set)
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            holders[tuple(text[at : at + 50])].add((i, at))
+    for places in holders.values():
+        assert sum(at not in found[i] for i, at in places) == 1
+
+
 def test_each_passage_stays_once(documents):
     kept = {r["doc_id"]: (r["text"] or "").split() for r in repeats.without_repeats(documents).collect()}
     every = [word for text in kept.values() for word in text]
