@@ -85,7 +85,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 50 words or more that also stand in another document, or again in the same one."""
+    """Passages of 50 words or more that also stand in another document."""
     found = repeats.repeated_passages(read_table(spark, folder, "documents"))
     return found.select(F.col("key").alias("doc_id"), "start", "end", F.col("other_key").alias("other_doc_id"))
 
