@@ -101,6 +101,13 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
         ("<article><p>cut off in a refer&am", "cut off in a refer&am"),
         ("<article><p>cut off in a tag<p cla", "cut off in a tag"),
         ("<article><p>1 < 2 and 3 > 2</article>", "1 < 2 and 3 > 2"),
+        ("<body class='has-sidebar'><p>text</p><div class='sidebar'><p>side</p></div>", "text"),
+        ("<div class='content search-page'><p>long text</p><div class='search'>find</div></div><p>end</p>", "long text\n\nend"),
+        ("<article><div class='entry has-sidebar'><p>one</p></div></article>" * 3, "one\n\none\n\none"),
+        ("<form><div class='menu'><a>Home</a></div><p>in a form</p></form>", "in a form"),
+        ("<form>no paragraphs<br>here<div class='social'>like</div></form>", "no paragraphs here"),
+        ("<html><head><title>T</title><meta charset=utf-8><body><p>no end of head", "no end of head"),
+        ("<p>short</p><div id='comments'><p>a much longer comment</p></div>", "short"),
         ("<article>" + "<p>w</p>" * 20_000, "\n\n".join(["w"] * 20_000)),
     ],
 )
