@@ -4,14 +4,17 @@ Every template is cut into runs of ``GRAM`` words, of which winnowing keeps the
 smallest hash in every ``WINDOW`` neighbours.  The same choice on a document
 finds every shared run of at least ``GRAM + WINDOW - 1`` words in the inverted
 index.  Alignment of the words around such a hit then measures how much of the
-template is there, through small edits.
+template is there, through small edits.  Long templates, such as whole licence
+texts, are aligned only where enough of their fingerprints lie close together.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,10 @@ from courtstats.llm.arrays import grams, hashes, plain_words, room, slices
 
 GRAM = 3
 WINDOW = 3
+#: Words from which a template counts as long.
+LONG = 40
+#: Share of a long template's fingerprints that must lie near one diagonal.
+DENSE = 0.1
 
 MATCHES = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
@@ -37,8 +44,44 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0 International.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
 }
 
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Headers that licences ask for at the top of a file or page.
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "GPL-2.0": _GNU.format("program", "General Public", "2"),
+    "GPL-3.0": _GNU.format("program", "General Public", "3"),
+    "LGPL-2.1": _GNU.format("library", "Lesser General Public", "2.1"),
+    "LGPL-3.0": _GNU.format("library", "Lesser General Public", "3"),
+    "AGPL-3.0": _GNU.format("program", "Affero General Public", "3"),
+} | {
+    f"CC-{short}-{version}": f"licensed under a Creative Commons {name} {version} {reach} License"
+    for short, name in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+    for version, reach in (("4.0", "International"), ("3.0", "Unported"))
+}
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """SPDX name and template of every short notice, file header and licence text."""
+    files = resources.files("courtstats.llm").joinpath("license_texts").iterdir()
+    texts = sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt"))
+    return [*NOTICES.items(), *HEADERS.items(), *texts]
+
 
 def winnowed(hashed: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Positions of the smallest gram in every window of neighbours, the last of equals.
@@ -74,28 +117,72 @@ def align(template: list[bytes], words: list[bytes], start: int, band: int) -> t
     return best
 
 
+def align_long(template: list[bytes], words: list[bytes], start: int, band: int) -> tuple[int, int, int]:
+    """What ``align`` finds, for long templates: a longest common subsequence, with a bit for each template word."""
+    low = max(0, start - band)
+    part = words[low : max(0, start + len(template) + band)]
+    count, end = _subsequence(template, part)
+    first = end - _subsequence(template[::-1], part[:end][::-1])[1]
+    return count, low + first, low + end
+
+
+def _subsequence(template: list[bytes], words: list[bytes]) -> tuple[int, int]:
+    """Length of the longest common subsequence, and how many of the words it takes to reach it."""
+    places: dict[bytes, int] = defaultdict(int)
+    for i, word in enumerate(template):
+        places[word] |= 1 << i
+    every = free = (1 << len(template)) - 1
+    fewest, end = len(template), 0
+    for j, word in enumerate(words, 1):
+        met = free & places.get(word, 0)
+        if met:
+            free = ((free + met) | (free - met)) & every
+            left = free.bit_count()
+            if left < fewest:
+                fewest, end = left, j
+    return len(template) - fewest, end
+
+
+def dense(starts: list[int], band: int, least: float) -> Iterator[int]:
+    """The middle of each group of at least ``least`` starts that lie within ``band``."""
+    starts, i = sorted(starts), 0
+    while i < len(starts):
+        end = bisect_right(starts, starts[i] + band)
+        if end - i >= least:
+            yield starts[(i + end) // 2]
+            i = end
+        else:
+            i += 1
+
+
 def license_matches(
-    text: Column | str = "text", templates: Mapping[str, str] = NOTICES, least: float = 0.8
+    text: Column | str = "text", templates: Mapping[str, str] | Iterable[tuple[str, str]] | None = None, least: float = 0.8
 ) -> Column:
     """Array of ``struct<license, coverage, start, end>``, in text order.
 
-    ``coverage`` is the share of the template's words found in order, at least
-    ``least``; ``start`` and ``end`` are character offsets.  Where matches
-    overlap, the best covered template stands.  A null or empty text has none.
-    Templates need at least ``GRAM + WINDOW - 1`` words.
+    ``templates`` are names and texts, by default ``known_licenses()``; a name
+    may have several.  ``coverage`` is the share of the template's words found
+    in order, at least ``least``; ``start`` and ``end`` are character offsets.
+    Where matches overlap, the best covered template stands, the longer of
+    equals.  A null or empty text has none.  Templates need at least
+    ``GRAM + WINDOW - 1`` words.
     """
-    bodies = {name: plain_words(body.encode()) for name, body in templates.items()}
-    short = [name for name, body in bodies.items() if len(body) < GRAM + WINDOW - 1]
+    named = known_licenses() if templates is None else templates.items() if isinstance(templates, Mapping) else templates
+    bodies = [(name, plain_words(body.encode())) for name, body in named]
+    short = [name for name, body in bodies if len(body) < GRAM + WINDOW - 1]
     if short:
         raise ValueError(f"templates with too few words: {short}")
 
     @F.arrow_udf(MATCHES)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index: dict[int, list[tuple[str, int]]] = defaultdict(list)
-        for name, body in bodies.items():
+        index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        prints = []
+        for number, (_, body) in enumerate(bodies):
             hashed = hashes(body)
-            for at in winnowed(hashed, room(np.array([len(body)]))).tolist():
-                index[int(grams(hashed, GRAM)[at])].append((name, at))
+            rolled, picked = grams(hashed, GRAM), winnowed(hashed, room(np.array([len(body)]))).tolist()
+            prints.append(len(picked))
+            for at in picked:
+                index[int(rolled[at])].append((number, at))
         keys = np.sort(np.array(list(index), np.uint64))
         for texts in batches:
             out = []
@@ -105,25 +192,29 @@ def license_matches(
                 first, hashed = np.cumsum(counts) - counts, hashes([word for own in split for word in own])
                 picked = winnowed(hashed, room(counts))
                 rolled = grams(hashed, GRAM)[picked]
-                near: list[dict[str, set[int]]] = [defaultdict(set) for _ in part]
+                near: list[dict[int, list[int]]] = [defaultdict(list) for _ in part]
                 for k in np.flatnonzero(np.isin(rolled, keys)).tolist():
                     row = int(np.searchsorted(first, picked[k], "right")) - 1
-                    for name, at in index[int(rolled[k])]:
-                        near[row][name].add(int(picked[k] - first[row]) - at)
-                out += [_matches(x, w, own, bodies, least) if own else [] for x, w, own in zip(part, split, near, strict=True)]
+                    place = int(picked[k] - first[row])
+                    for number, at in index[int(rolled[k])]:
+                        near[row][number].append(place - at)
+                out += [_matches(x, w, own, bodies, prints, least) if own else [] for x, w, own in zip(part, split, near, strict=True)]
             kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
             yield pa.array(out, pa.list_(kind))
 
     return scan(text)
 
 
-def _matches(text: bytes, words: list[bytes], near: dict[str, set[int]], bodies: dict, least: float) -> list[dict]:
+def _matches(
+    text: bytes, words: list[bytes], near: dict[int, list[int]], bodies: list[tuple[str, list[bytes]]], prints: list[int], least: float
+) -> list[dict]:
     """The best covered templates at the places found, none overlapping a better one."""
     found = []
-    for name, starts in near.items():
-        body = bodies[name]
-        for start in starts:
-            count, first, end = align(body, words, start, 2 + len(body) // 10)
+    for number, starts in near.items():
+        name, body = bodies[number]
+        band, long = 2 + len(body) // 10, len(body) >= LONG
+        for start in dense(starts, band, DENSE * prints[number]) if long else set(starts):
+            count, first, end = (align_long if long else align)(body, words, start, band)
             if count >= least * len(body):
                 found.append((-count / len(body), -count, first, end, name))
     chosen: list[tuple] = []

@@ -75,6 +75,22 @@ def test_license_notices_are_placed_and_measured(spark):
     assert len(found[6]) == 500 and set(found) == {2, 3, 4, 6}
 
 
+def test_license_texts_and_headers_are_found(spark):
+    named = licenses.known_licenses()
+    texts = [f"Some words before. {body}\nAnd some after." for _, body in named]
+    header = "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
+    header += " as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    texts += [header, "This work is licensed under a Creative Commons Attribution 4.0 International License."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = frame.select("doc_id", F.explode(licenses.license_matches()).alias("m")).select("doc_id", "m.*").collect()
+    best = {}
+    for r in rows:
+        best.setdefault(r["doc_id"], []).append((r["license"], r["coverage"]))
+    assert best == {i: [(name, 1.0)] for i, name in enumerate([*(name for name, _ in named), "GPL-3.0", "CC-BY-4.0"])}
+    text = dict(named[len(licenses.NOTICES) + len(licenses.HEADERS) :])["MIT"].rstrip(".\n")
+    assert any(texts[r["doc_id"]][r["start"] : r["end"]] == text for r in rows)
+
+
 def test_templates_need_enough_words():
     with pytest.raises(ValueError):
         licenses.license_matches(templates={"short": "Free to use"})
