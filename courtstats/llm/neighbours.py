@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtstats.llm.tables import settled
+
 #: Queries sent to the vectors at once.
 QUERIES = 10_000
 #: Vectors and queries compared at once within a task.
@@ -122,7 +124,8 @@ def nearest(
         for block in range(blocks):
             own = asked.where((F.size("v") == size) & (F.pmod(F.xxhash64("key"), F.lit(blocks)) == block)).toArrow()
             ids, directions = own["key"].to_numpy(), _matrix(own["v"].combine_chunks(), size)
-            found = found.unionByName(rows.where(F.size("v") == size).mapInArrow(_searcher(ids, directions, k, setting), kind))
+            near = rows.where(F.size("v") == size).mapInArrow(_searcher(ids, directions, k, setting), kind)
+            found = found.unionByName(settled(near, "neighbours"))  # the driver need not keep the block
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = distinct.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

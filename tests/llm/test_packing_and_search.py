@@ -98,6 +98,15 @@ def test_fewer_vectors_than_asked_for(vectors):
     assert neighbours.nearest(few, few.limit(0)).count() == 0
 
 
+def test_blocks_of_queries_are_done_before_the_next(spark, vectors, monkeypatch):
+    some = vectors.where("vec_id < 300")
+    whole = neighbours.nearest(some, some.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(neighbours, "QUERIES", 12)
+    blocks = neighbours.nearest(some, some.where("vec_id % 10 = 0"))
+    assert "MapInArrow" not in blocks._jdf.queryExecution().toString()  # its function would hold the block's vectors
+    assert [r[:3] for r in blocks.orderBy("query_id", "rank").collect()] == [r[:3] for r in whole]
+
+
 def test_probes_start_with_the_nearest_boundary():
     order = neighbours.probe_order(4, 12)
     assert order[0] == [0] and order[1] == [1]
