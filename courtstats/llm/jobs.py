@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtstats.llm import decontamination, language, near_duplicates, neighbours, packing
-from courtstats.llm import licenses, repeats, toxicity, url_rules, webtext
+from courtstats.llm import decontamination, filter_audit, importance, inner_products, language, licenses
+from courtstats.llm import near_duplicates, neighbours, packing, repeats, toxicity, url_rules, webtext
 from courtstats.llm.tables import settled
 from courtstats.sources.tables import read_table
 
@@ -25,6 +25,14 @@ URL_RULES = [
     ("com", "/de/", False),
 ]
 
+#: Filters of the corpus by letter: when a document's measures fail them.
+FILTERS = {
+    "A": lambda text: text["words"] < 100,
+    "B": lambda text: 100 * text["distinct_words"] < 80 * text["words"],
+    "C": lambda text: 100 * text["capitals"] > 10 * text["chars"],
+    "D": lambda text: text["symbols"] > 0,
+}
+
 
 def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -118,3 +126,31 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     found = pages.select("*", url_rules.judged(pages, rules).alias("found"))
     verdict = F.when(F.coalesce("found.allowed", F.lit(True)), "allow").otherwise("block")
     return found.select("page_id", "host", "path", "found.rule", verdict.alias("verdict"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What the corpus filters remove in every order they can run in, for each language.
+
+    A is for short texts, B for repetitive ones, C for many capitals, D for
+    symbols and E for texts that an earlier document has.  Null texts count as empty.
+    """
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.filter_interactions(documents, labels, FILTERS, repeats="E")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of 5 % of the documents that favours those written like the benchmark texts.
+
+    Null and empty texts weigh nothing and are never drawn.
+    """
+    return importance.importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every vector whose id is divisible by 100, in steps of 1/1024.
+
+    Vectors that are null or hold null or non-finite components take no part.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    whole = vectors.select("vec_id", inner_products.scaled(F.col("embedding"), 1024).alias("vector"))
+    return inner_products.largest_inner_products(whole, whole.where(F.col("vec_id") % 100 == 0))
