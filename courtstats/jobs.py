@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtstats import storage
-from courtstats.plans import extracts, feed, landing, profiles, reports, stats, teams, versions
+from courtstats.plans import extracts, feed, landing, profiles, reports, seasons, stats, teams, versions
 from courtstats.sources.tables import read_table
 
 CURATED_STATS_COLUMNS = [
@@ -55,6 +55,18 @@ def curate_player_metadata(spark: SparkSession, tables: str, run_date=None) -> D
     return table.read().select(*profiles.METADATA_COLUMNS)
 
 
+SEASON_STATS_COLUMNS = [
+    "season", "season_type", "player_id", "player_name", "gp", "pts", "pts_per_game", "pts_per_game_rank", "last_changed_extract",
+]
+
+
+def multi_season_stats(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
+    """Upsert all landed totals into one table of many seasons, rewriting only what changed."""
+    table = seasons.season_stats_table(spark, f"{storage.new_work_dir(spark, 'season-stats')}/player_stats")
+    seasons.apply_season_extracts(table, _t(spark, tables, "totals_extract"), run_date)
+    return table.read().select(*SEASON_STATS_COLUMNS)
+
+
 def stats_as_of(spark: SparkSession, tables: str, version: int = 5) -> DataFrame:
     return _curated_snapshots(spark, tables).read(version).select(*CURATED_STATS_COLUMNS)
 
@@ -292,7 +304,7 @@ def _feed_stream(spark: SparkSession, tables: str, view: str | None, label: str)
 
     views = {view} if view else set()
     out = s.maintain_feed_tables(stream_table(spark, tables, "game_log"), _stream_root(spark, label), views)
-    return out.latest(view or s.CURRENT)
+    return out.latest(view or s.CURRENT).drop(s.MONTH)
 
 
 def stream_game_log_current(spark: SparkSession, tables: str) -> DataFrame:

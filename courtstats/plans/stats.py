@@ -15,6 +15,7 @@ distributed job instead of one job per extract.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,18 @@ def ingestion_stamp(run_date: dt.date | str | None) -> Column:
     return F.current_date() if run_date is None else F.lit(str(run_date)).cast("date")
 
 
-def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extract_id", ranks: bool = True) -> DataFrame:
+def stage_stats_extracts(
+    raw: DataFrame, run_date=None, extract_col: str = "extract_id", ranks: bool = True, scope: Sequence[str] = ()
+) -> DataFrame:
     """Raw text totals (one row per player per extract) -> curated rows per extract.
 
     Columns are matched by name ignoring case; a missing mapped column is an
-    error.  Output: ``extract_col`` plus the 81 player_stats columns; without
+    error.  Output: ``extract_col``, the columns of ``scope``, which belong to
+    the key beside the player id, and the 81 player_stats columns; without
     ``ranks`` the eight rate ranks are NULL, which saves ranking where no one
     reads them.
     """
-    typed = apply_mapping(raw, STATS_MAPPING, keep=[extract_col]).withColumn(
+    typed = apply_mapping(raw, STATS_MAPPING, keep=[extract_col, *scope]).withColumn(
         extract_col, F.col(extract_col).cast("bigint")
     )
     # Keyed rows: one shuffle by player serves the dedupe, the conflict check and
@@ -55,7 +59,7 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
     # distinct on their own, spread over all columns - a flood of them cannot
     # pile up in one task.
     keyed = typed.where(F.col("player_id").isNotNull()).repartition("player_id")
-    keyed = fail_on_conflicts(keyed.distinct(), [extract_col, "player_id"], "player_id")
+    keyed = fail_on_conflicts(keyed.distinct(), [extract_col, *scope, "player_id"], "player_id")
     unkeyed = typed.where(F.col("player_id").isNull()).distinct()
     distinct = keyed.unionByName(unkeyed)
     rated = distinct.select(
@@ -69,7 +73,7 @@ def stage_stats_extracts(raw: DataFrame, run_date=None, extract_col: str = "extr
         ranked = with_ranks(rated, specs, partition_by=[extract_col])
     else:
         ranked = rated.select("*", *[F.lit(None).cast("int").alias(s.out) for s in specs])
-    return ranked.select(extract_col, *STATS_COLUMNS)
+    return ranked.select(extract_col, *scope, *STATS_COLUMNS)
 
 
 def final_stats(staged: DataFrame, upto: int | None = None, extract_col: str = "extract_id") -> DataFrame:

@@ -90,3 +90,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (a completion marker), replacing any existing one."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it appears whole or, if ``path`` exists, not at all."""
+    fs, part = _fs(spark, f"{path}.{uuid.uuid4().hex}.part")
+    stream = fs.create(part)
+    stream.write(text.encode())
+    stream.close()
+    rename(spark, part.toString(), path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

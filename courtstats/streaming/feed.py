@@ -1,34 +1,32 @@
 """The game feed as a stream.
 
-Each micro-batch of deliveries is reduced to its latest row per (player, game,
-side) and merged into the current-rows table: a delivery replaces the stored
-row only when its ``ingested_at`` is later, so arrival order and lateness never
-matter and nothing is dropped.  Tables derived from current rows - season
-totals, team scores per side, the validation quarantine - are refreshed for the
-groups the batch touched only, by recomputing those groups from the new
-current rows: a correction replaces the superseded row's values instead of
-adding to them.
+Each micro-batch of deliveries competes with the stored rows of its months: per
+(player, game, side) the latest ``ingested_at`` wins, so arrival order and
+lateness never matter and nothing is dropped.  Tables derived from current rows
+- season totals, team scores per side, the validation quarantine - are worked
+out again from the new current rows of the months or seasons the batch touched:
+a correction replaces the superseded row's values instead of adding to them.
+The files of other months and seasons stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtstats.functions.rates import guarded_ratio
 from courtstats.operators.dedupe import latest_rows
 from courtstats.plans.feed import validate
 from courtstats.plans.teams import sides
-from courtstats.schemas import GAME_LOG_COLUMNS, GAME_ROW_KEY
-from courtstats.streaming.runner import VersionedTables, replace_groups, run_to_completion, semi
+from courtstats.schemas import GAME_LOG_COLUMNS, GAME_LOG_SCHEMA, GAME_ROW_KEY
+from courtstats.streaming.runner import MONTH, StreamTables, month_of, replace_groups, run_to_completion, touched
 
 CURRENT = "game_log_current"
 SEASON_TOTALS = "season_totals"
 TEAM_SCORES = "team_scores"
 QUARANTINE = "quarantine"
 SEASON_KEY = ["player_id", "season", "season_type"]
-SIDE_KEY = ["game_id", "is_home"]
 
 
 def season_totals(current: DataFrame) -> DataFrame:
@@ -44,59 +42,40 @@ def side_scores(current: DataFrame) -> DataFrame:
 
 
 def quarantined(rows: DataFrame) -> DataFrame:
-    return validate(rows).where(F.size("reasons") > 0).select(*GAME_ROW_KEY, "ingested_at", "reasons")
+    return validate(rows).where(F.size("reasons") > 0).select(*GAME_ROW_KEY, "ingested_at", "reasons", MONTH)
 
 
-def _merge_batch(tables: VersionedTables, views: set[str]):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_rows(batch.select(*GAME_LOG_COLUMNS), GAME_ROW_KEY, "ingested_at").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _apply(incoming, batch_id)
-        finally:
-            incoming.unpersist()
-
-    def _apply(incoming: DataFrame, batch_id: int) -> None:
-        if incoming.isEmpty():
-            return
-        stored = tables.table(CURRENT).latest_version(below=batch_id)
-        if stored is None:
-            current = incoming
-        else:
-            prev = tables.table(CURRENT).read(stored)
-            # Stored rows of the touched keys compete with the batch; the later delivery wins.
-            contenders = semi(prev, incoming, GAME_ROW_KEY).unionByName(incoming)
-            winners = latest_rows(contenders, GAME_ROW_KEY, "ingested_at")
-            current = replace_groups(prev, winners, incoming, GAME_ROW_KEY)
-        tables.write(CURRENT, current, batch_id)
-        current = tables.table(CURRENT).read(batch_id)
-
-        def refresh(name, derive, touched, on):
-            # Recompute the touched groups from the new current rows; on the
-            # first batch every group is new, so derive from all of them.
-            t = tables.table(name)
-            before = t.latest_version(below=batch_id)
-            if before is None:
-                tables.write(name, derive(current), batch_id)
-            else:
-                fresh = derive(semi(current, touched, on))
-                tables.write(name, replace_groups(t.read(before), fresh, touched, on), batch_id)
-
-        if SEASON_TOTALS in views:
-            refresh(SEASON_TOTALS, season_totals, incoming.select(*SEASON_KEY).distinct(), SEASON_KEY)
-        if TEAM_SCORES in views:
-            refresh(TEAM_SCORES, side_scores, incoming.select("game_id").distinct(), ["game_id"])
-        if QUARANTINE in views:
-            refresh(QUARANTINE, quarantined, incoming.select(*GAME_ROW_KEY), GAME_ROW_KEY)
-
-    return on_batch
-
-
-def maintain_feed_tables(stream: DataFrame, root: str, views: set[str] = frozenset(), once: bool = True) -> VersionedTables:
+#: Derived tables: partition column, and rows from current rows.
+VIEWS = {
+    SEASON_TOTALS: ("season", season_totals),
+    TEAM_SCORES: (MONTH, lambda current: side_scores(current).withColumn(MONTH, month_of("game_date"))),
+    QUARANTINE: (MONTH, quarantined),
+}
+
+
+def maintain_feed_tables(stream: DataFrame, root: str, views: set[str] = frozenset(), once: bool = True) -> StreamTables:
     """Run the feed stream, keeping current rows and the requested derived
     tables (``season_totals``, ``team_scores``, ``quarantine``) under ``root``."""
     spark = stream.sparkSession
-    tables = VersionedTables(spark, f"{root}/tables")
-    run_to_completion(stream, _merge_batch(tables, set(views)), f"{root}/checkpoint", once=once)
+    schema = T.StructType([*GAME_LOG_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
+    layouts = {name: (derive(spark.createDataFrame([], schema)).schema, by) for name, (by, derive) in VIEWS.items()}
+    tables = StreamTables(spark, f"{root}/tables", {CURRENT: (schema, MONTH), **layouts})
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        incoming = batch.select(*GAME_LOG_COLUMNS, month_of("game_date").alias(MONTH))
+        groups = {MONTH: touched(incoming, MONTH)}
+        if not groups[MONTH]:
+            return
+        table = tables.table(CURRENT)
+        stored = table.read_below(batch_id).where(F.col(MONTH).isin(groups[MONTH]))
+        table.replace(latest_rows(stored.unionByName(incoming), GAME_ROW_KEY, "ingested_at"), batch_id)
+        current = table.read(batch_id)
+        groups["season"] = touched(current.where(F.col(MONTH).isin(groups[MONTH])), "season") if SEASON_TOTALS in views else []
+        for name in views:
+            by, derive = VIEWS[name]
+            tables.table(name).replace(derive(current.where(F.col(by).isin(groups[by]))), batch_id, groups[by])
+
+    run_to_completion(stream, on_batch, f"{root}/checkpoint", once=once)
     return tables
 
 
@@ -114,15 +93,17 @@ def arrivals_by_hour(stream: DataFrame, root: str, lag_days: float = 2.0, once:
     per_game = stream.groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"), "game_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count(F.when(delay > lag_days, 1)).alias("late_deliveries")
     )
-    tables = VersionedTables(spark, f"{root}/tables")
+    per_game = per_game.withColumn(MONTH, month_of("window_start"))
+    tables = StreamTables(spark, f"{root}/tables", {ARRIVALS: (per_game.schema, MONTH)})
     key = ["window_start", "game_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Updated rows of a stateful aggregation: checkpointed, not cached.
         updated = batch.checkpoint(eager=True)
         if not updated.isEmpty():
-            prev = tables.previous(ARRIVALS, batch_id, updated.schema)
-            tables.write(ARRIVALS, replace_groups(prev, updated, updated, key), batch_id)
+            table = tables.table(ARRIVALS)
+            stored = table.read_below(batch_id).where(F.col(MONTH).isin(touched(updated, MONTH)))
+            table.replace(replace_groups(stored, updated, updated, key), batch_id)
 
     run_to_completion(per_game, on_batch, f"{root}/checkpoint", output_mode="update", once=once)
     pairs = tables.latest(ARRIVALS)
