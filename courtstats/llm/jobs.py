@@ -41,7 +41,8 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, and whether it is at least 0.3."""
     documents = read_table(spark, folder, "documents")
-    weights = toxicity.fit_labelled(documents.where(~held_out()), read_table(spark, folder, "labels"))
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    weights = toxicity.fit_labelled(documents.where(~held_out()), labels)
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -6,6 +6,7 @@ finds every shared run of at least ``GRAM + WINDOW - 1`` words in the inverted
 index.  Alignment of the words around such a hit then measures how much of the
 template is there, through small edits.  Long templates, such as whole licence
 texts, are aligned only where enough of their fingerprints lie close together.
+Licences often differ in a name or a number only, so those must match exactly.
 """
 
 from __future__ import annotations
@@ -32,48 +33,59 @@ DENSE = 0.1
 
 MATCHES = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
-#: Notices that state the licence of a text, by SPDX name.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0 International.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
-    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+#: GNU licences by SPDX name: full name, version, kind of work and date of the text.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2", "program", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "program", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "library", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "library", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "program", "19 November 2007"),
+}
+#: Creative Commons licences by short name, and the reach that each version states.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+REACH = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
 
-_GNU = (
-    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
-    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+#: Notices that state the licence of a text, by SPDX name.
+NOTICES = (
+    {
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+        "MIT": "Released under the MIT License.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "BSD-2-Clause OR BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    }
+    | {spdx: f"This work is licensed under the {name}, version {version}." for spdx, (name, version, _, _) in GNU.items()}
+    | {f"CC-{short}-{version}": f"Licensed under CC {short} {version}." for short in COMMONS for version in REACH}
 )
 #: Headers that licences ask for at the top of a file or page.
-HEADERS = {
-    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
-    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-2.0": _GNU.format("program", "General Public", "2"),
-    "GPL-3.0": _GNU.format("program", "General Public", "3"),
-    "LGPL-2.1": _GNU.format("library", "Lesser General Public", "2.1"),
-    "LGPL-3.0": _GNU.format("library", "Lesser General Public", "3"),
-    "AGPL-3.0": _GNU.format("program", "Affero General Public", "3"),
-} | {
-    f"CC-{short}-{version}": f"licensed under a Creative Commons {name} {version} {reach} License"
-    for short, name in {
-        "BY": "Attribution",
-        "BY-SA": "Attribution-ShareAlike",
-        "BY-ND": "Attribution-NoDerivatives",
-        "BY-NC": "Attribution-NonCommercial",
-        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
-    }.items()
-    for version, reach in (("4.0", "International"), ("3.0", "Unported"))
-}
+HEADERS = (
+    {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    }
+    | {
+        spdx: f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        for spdx, (name, version, work, _) in GNU.items()
+    }
+    | {
+        f"CC-{short}-{version}": f"licensed under a Creative Commons {name} {version} {reach} License"
+        for short, name in COMMONS.items()
+        for version, reach in REACH.items()
+    }
+)
+#: Words that tell a licence from others like it.  Where a template holds them, so must what is taken for it.
+NAMING = (
+    {"Apache-2.0": ["Apache License", "2.0"], "MIT": ["MIT License"], "MPL-2.0": ["Mozilla Public License", "2.0"]}
+    | {spdx: [name, version, f"{name} Version {version}, {date}"] for spdx, (name, version, _, date) in GNU.items()}
+    | {f"CC-{short}-{v}": [f"CC {short} {v}", f"Commons {name} {v}"] for short, name in COMMONS.items() for v in REACH}
+)
 
 
 def known_licenses() -> list[tuple[str, str]]:
@@ -163,8 +175,9 @@ def license_matches(
     ``templates`` are names and texts, by default ``known_licenses()``; a name
     may have several.  ``coverage`` is the share of the template's words found
     in order, at least ``least``; ``start`` and ``end`` are character offsets.
-    Where matches overlap, the best covered template stands, the longer of
-    equals.  A null or empty text has none.  Templates need at least
+    Where matches overlap, the one with the most words stands, the better
+    covered of equals.  The words that name a known licence and its version must all be there,
+    whatever the coverage.  A null or empty text has none.  Templates need at least
     ``GRAM + WINDOW - 1`` words.
     """
     named = known_licenses() if templates is None else templates.items() if isinstance(templates, Mapping) else templates
@@ -172,6 +185,9 @@ def license_matches(
     short = [name for name, body in bodies if len(body) < GRAM + WINDOW - 1]
     if short:
         raise ValueError(f"templates with too few words: {short}")
+    naming = [
+        [phrase for phrase in (plain_words(x.encode()) for x in NAMING.get(name, [])) if _holds(body, phrase)] for name, body in bodies
+    ]
 
     @F.arrow_udf(MATCHES)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -198,32 +214,43 @@ def license_matches(
                     place = int(picked[k] - first[row])
                     for number, at in index[int(rolled[k])]:
                         near[row][number].append(place - at)
-                out += [_matches(x, w, own, bodies, prints, least) if own else [] for x, w, own in zip(part, split, near, strict=True)]
+                out += [_matches(x, w, own, bodies, naming, prints, least) if own else [] for x, w, own in zip(part, split, near, strict=True)]
             kind = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
             yield pa.array(out, pa.list_(kind))
 
     return scan(text)
 
 
+def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
+    """Whether the words of the phrase follow each other somewhere."""
+    return b" %b " % b" ".join(phrase) in b" %b " % b" ".join(words)
+
+
 def _matches(
-    text: bytes, words: list[bytes], near: dict[int, list[int]], bodies: list[tuple[str, list[bytes]]], prints: list[int], least: float
+    text: bytes,
+    words: list[bytes],
+    near: dict[int, list[int]],
+    bodies: list[tuple[str, list[bytes]]],
+    naming: list[list[list[bytes]]],
+    prints: list[int],
+    least: float,
 ) -> list[dict]:
-    """The best covered templates at the places found, none overlapping a better one."""
+    """The templates at the places found, none overlapping one with more words."""
     found = []
     for number, starts in near.items():
         name, body = bodies[number]
         band, long = 2 + len(body) // 10, len(body) >= LONG
         for start in dense(starts, band, DENSE * prints[number]) if long else set(starts):
             count, first, end = (align_long if long else align)(body, words, start, band)
-            if count >= least * len(body):
-                found.append((-count / len(body), -count, first, end, name))
+            if count >= least * len(body) and all(_holds(words[first:end], phrase) for phrase in naming[number]):
+                found.append((-count, -count / len(body), first, end, name))
     chosen: list[tuple] = []
     for match in sorted(found):
         if not any(match[2] < other[3] and other[2] < match[3] for other in chosen):
             chosen.append(match)
     spans = [m.span() for m in re.finditer(rb"[0-9A-Za-z\x80-\xff]+", text)] if chosen else []
     out = []
-    for share, _, first, end, name in sorted(chosen, key=lambda x: x[2]):
+    for _, share, first, end, name in sorted(chosen, key=lambda x: x[2]):
         at = [len(text[:byte].decode()) for byte in (spans[first][0], spans[end - 1][1])]
         out.append({"license": name, "coverage": -share, "start": at[0], "end": at[1]})
     return out

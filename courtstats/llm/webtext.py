@@ -5,7 +5,8 @@ may appear on a single page only.  So what repeats says little about what is
 boilerplate, and the markup decides instead: the article or main element, less
 the elements and class names that hold page furniture.  Class names also
 describe the layout around them, so an element that holds most of the text
-stays whatever it is called.
+stays whatever it is called.  Ids inside an article are places to link to, such
+as "related-work", and say nothing about it, and headings always stay.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ LAYOUT = frozenset("has no with without".split())
 #: Names of readers' comments, which may be longer than the article.
 REPLIES = frozenset("comment comments comment-list commentlist comments-area".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small span "
@@ -49,7 +51,7 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
 def main_text(page: str) -> str:
@@ -75,8 +77,8 @@ def main_text(page: str) -> str:
             if tag["end"]:
                 continue
         if not tag["end"] and name not in VOID:
-            furniture = _furniture(name, tag["rest"])
-            if not furniture and (name == "form" or _marked(name, tag["rest"])):
+            furniture = _furniture(name, tag["rest"], inside > 0)
+            if not furniture and (name == "form" or _marked(name, tag["rest"], inside > 0)):
                 shares = shares or _Shares(page, tags[:-1])
                 furniture = not shares.most(number)
             if furniture:
@@ -93,20 +95,27 @@ def main_text(page: str) -> str:
     return "\n\n".join(filter(None, (" ".join(html.unescape("".join(x)).split()) for x in blocks[article])))
 
 
-def _names(attributes: str) -> list[str]:
-    return [name for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split()] if attributes else []
+def _names(attributes: str, ids: bool = True) -> list[str]:
+    """Class names and roles of an element, and its id."""
+    found = NAMED.findall(attributes) if attributes else []
+    return [name for kind, value in found if ids or kind.lower() != "id" for name in value.strip("\"'").lower().split()]
 
 
-def _furniture(name: str, attributes: str) -> bool:
-    """Whether an element is page furniture however much text it holds."""
-    return name in FURNITURE or (name not in ("html", "body") and any(x in REPLIES for x in _names(attributes)))
+def _furniture(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is page furniture however much text it holds.
+
+    The header of an article holds its headline, so it is none.
+    """
+    if name in ("html", "body") or name in HEADINGS:
+        return False
+    return (name in FURNITURE and not (inside and name == "header")) or any(x in REPLIES for x in _names(attributes))
 
 
-def _marked(name: str, attributes: str) -> bool:
+def _marked(name: str, attributes: str, inside: bool) -> bool:
     """Whether an element is named like page furniture; an article only by a whole name."""
-    if name in ("html", "body"):
+    if name in ("html", "body") or name in HEADINGS:
         return False
-    for own in _names(attributes):
+    for own in _names(attributes, ids=not inside):
         words = [own] if name in MAIN else re.split(r"[^a-z]+", own)
         if words[0] not in LAYOUT and any(word in MARKED for word in words):
             return True
@@ -151,7 +160,7 @@ class _Shares:
                 if depth and not (name in MAIN and not end and len(mains) == 1 and hidden not in MAIN):
                     continue
                 hidden = ""
-            elif not end and _furniture(name, tag["rest"]):
+            elif not end and _furniture(name, tag["rest"], bool(mains)):
                 hidden, depth = name, 1
             if name == "a":
                 link = not end

@@ -62,7 +62,7 @@ def test_clean_documents_stay_as_they_are(spark):
 
 def test_license_notices_are_placed_and_measured(spark):
     template = licenses.NOTICES["GPL-3.0"]
-    edited = template.replace("General ", "").replace("version 3", "edition 3")
+    edited = template.replace("This ", "").replace("version 3", "edition 3")
     texts = [None, "", f"É intro. {template} Outro.", f"{edited}", "Released under\n the  MIT  License", "Released under the sun", f"{template} x " * 500]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, license string")
     rows = frame.select("doc_id", "text", F.inline(licenses.license_matches())).collect()
@@ -91,6 +91,43 @@ def test_license_texts_and_headers_are_found(spark):
     assert any(texts[r["doc_id"]][r["start"] : r["end"]] == text for r in rows)
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU Library General Public License, version 2.", []),
+        ("This work is licensed under the GNU General Public License, version 4.", []),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("This work is released under the BSD License", []),
+        ("Released under the Apache License.", []),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("Licensed under the Apache License, Version 1.1.", []),
+        ("Licensed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution 2.0 Generic License.", ["CC-BY-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution 3.5 Generic License.", []),
+        ("subject to the terms of the Mozilla Public License, v. 1.1.", []),
+    ],
+)
+def test_no_licence_is_taken_for_another(spark, text, names):
+    frame = spark.createDataFrame([(text,)], "text string")
+    assert [r["license"] for r in frame.select(F.inline(licenses.license_matches())).collect()] == names
+
+
+def test_whole_texts_with_every_sixth_word_changed(spark):
+    whole = licenses.known_licenses()[len(licenses.NOTICES) + len(licenses.HEADERS) :]
+    texts = []
+    for name, body in whole:
+        words = body.split()
+        naming = 14  # the title stays, as it names the licence
+        texts += [(name, " ".join(f"x{i}" if i > naming and i % 6 == k else w for i, w in enumerate(words))) for k in (0, 3)]
+    frame = spark.createDataFrame(texts, "name string, text string")
+    found = frame.select("name", "text", F.filter(licenses.license_matches(), lambda m: m["license"] == F.col("name")).alias("m"))
+    assert [r["name"] for r in found.where(F.size("m") != 1).collect()] == []
+    affero = dict(whole)["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    frame = spark.createDataFrame([(affero,)], "text string")
+    assert {r["license"] for r in frame.select(F.inline(licenses.license_matches())).collect()} == {"AGPL-3.0"}
+
+
 def test_templates_need_enough_words():
     with pytest.raises(ValueError):
         licenses.license_matches(templates={"short": "Free to use"})
@@ -124,6 +161,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
         ("<form>no paragraphs<br>here<div class='social'>like</div></form>", "no paragraphs here"),
         ("<html><head><title>T</title><meta charset=utf-8><body><p>no end of head", "no end of head"),
         ("<p>short</p><div id='comments'><p>a much longer comment</p></div>", "short"),
+        ("<article><h2 id='social-impact'>One</h2><section id='related-work'><p>two</p></section><p>and more of it</p>", "One\n\ntwo\n\nand more of it"),
+        ("<header>Site</header><article><header class='top'><h1 class=header>Line</h1></header><p>a text</p></article>", "Line\n\na text"),
+        ("<p>an ordinary text</p><div id='related'><p>More</p></div><div data-id='menu'>end</div>", "an ordinary text\n\nend"),
         ("<article>" + "<p>w</p>" * 20_000, "\n\n".join(["w"] * 20_000)),
     ],
 )
