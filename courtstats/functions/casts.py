@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Optional sign, digits, then an optional fraction that is discarded.
 INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
+# Optional sign, digits with or without a point, and an optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def lenient_integer(col: Column | str, dtype: str = "int") -> Column:
     """Trimmed integer text with an optional sign and fraction -> ``dtype``; else NULL.
@@ -27,6 +30,6 @@ def lenient_integer(col: Column | str, dtype: str = "int") -> Column:
 
 
 def lenient_double(col: Column | str) -> Column:
-    """Trimmed decimal text -> double; anything unparsable gives NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c.cast("string")).try_cast("double")
+    """Trimmed decimal text -> double; anything else, such as "NaN" or "1.5d", gives NULL."""
+    c = F.trim((F.col(col) if isinstance(col, str) else col).cast("string"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))

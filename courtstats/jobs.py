@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtstats import storage
-from courtstats.plans import extracts, feed, landing, profiles, reports, seasons, stats, teams, versions
+from courtstats.plans import extracts, feed, landing, lineups, profiles, reports, seasons, stats, teams, versions
 from courtstats.sources.tables import read_table
 
 CURATED_STATS_COLUMNS = [
@@ -134,11 +134,11 @@ def report_efficiency(spark: SparkSession, tables: str, min_attempts: int = 0) -
 
 
 def top_players(spark: SparkSession, tables: str, metric: str = "pts_per_game", k: int = 10, ascending: bool = False) -> DataFrame:
-    return reports.top_players(_final_stats(spark, tables), metric, k, ascending)
+    return reports.top_players(_final_stats(spark, tables, ranks=metric.endswith("_rank")), metric, k, ascending)
 
 
 def rate_leaders(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.rate_leaders(_final_stats(spark, tables))
+    return reports.rate_leaders(_final_stats(spark, tables, ranks=False))
 
 
 def country_leaders(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
@@ -150,7 +150,7 @@ def position_averages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def draft_class_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.draft_class_summary(_final_stats(spark, tables), _final_metadata(spark, tables))
+    return reports.draft_class_summary(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables))
 
 
 def body_metrics_by_position(spark: SparkSession, tables: str) -> DataFrame:
@@ -161,6 +161,29 @@ def team_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     return reports.team_mismatch(_final_stats(spark, tables, ranks=False), _final_metadata(spark, tables), _t(spark, tables, "teams"))
 
 
+def team_production(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.team_production(_final_stats(spark, tables, ranks=False), _t(spark, tables, "teams"))
+
+
+def curated_table_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish both curated tables under their names and profile every column."""
+    from courtstats import catalog
+
+    catalog.declare_tables(spark)
+    catalog.publish(_final_stats(spark, tables), "player_stats")
+    catalog.publish(_final_metadata(spark, tables), "player_metadata")
+    return catalog.column_profile(spark)
+
+
+def rebuild_from_feed(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
+    """Land, curate and join every season of the feed."""
+    from courtstats.plans import rebuild
+
+    root = storage.new_work_dir(spark, "rebuild")
+    done = rebuild.rebuild(spark, _t(spark, tables, "game_log"), _t(spark, tables, "profile_responses"), root, run_date)
+    return rebuild.season_report(done)
+
+
 def metric_correlations(spark: SparkSession, tables: str) -> DataFrame:
     return reports.metric_correlations(_final_stats(spark, tables, ranks=False))
 
@@ -209,6 +232,10 @@ def landing_audit(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def refresh_monitor(spark: SparkSession, tables: str) -> DataFrame:
+    return landing.refresh_monitor(_t(spark, tables, "totals_extract"), _t(spark, tables, "profile_extract"))
+
+
 def event_driven_stats_refresh(spark: SparkSession, tables: str) -> DataFrame:
     root = storage.new_work_dir(spark, "event-stats")
     table = landing.event_driven_stats_refresh(
@@ -254,6 +281,9 @@ player_team_stints = _feed(feed.player_team_stints)
 age_scoring_curve = _feed(feed.age_scoring_curve)
 approx_scoring_quantiles = _feed(feed.approx_scoring_quantiles)
 approx_distinct_players = _feed(feed.approx_distinct_players)
+stat_corrections = _feed(feed.stat_corrections)
+team_game_context = _feed(lineups.team_game_context)
+player_impact_ratings = _feed(lineups.player_impact_ratings)
 team_game_scores = _feed(teams.team_game_scores)
 head_to_head_records = _feed(teams.head_to_head_records)
 team_points_allowed = _feed(teams.team_points_allowed)
@@ -262,9 +292,8 @@ team_strength_ratings = _feed(teams.team_strength_ratings)
 
 
 def game_log_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Write current rows to a clean and a quarantine table; the quarantine's keys and reasons."""
-    root = storage.new_work_dir(spark, "validation")
-    return feed.write_validated(_t(spark, tables, "game_log"), f"{root}/clean", f"{root}/quarantine")
+    """Write passing and failing current rows apart; the keys and reasons of the failing ones."""
+    return feed.write_validated(_t(spark, tables, "game_log"), storage.new_work_dir(spark, "validation"))
 
 
 def unknown_team_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -331,10 +360,13 @@ def stream_arrivals_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_object_routing(spark: SparkSession, tables: str) -> DataFrame:
+    """Curate every landed file when its event arrives; the events routed."""
     from courtstats.sources.tables import stream_table
     from courtstats.streaming import events as s
 
-    out = s.route_stream(stream_table(spark, tables, "object_events"), _stream_root(spark, "stream-routing"))
+    root = _stream_root(spark, "stream-routing")
+    curate = s.announced_curations(_t(spark, tables, "totals_extract"), _t(spark, tables, "profile_extract"), f"{root}/curated")
+    out = s.route_stream(stream_table(spark, tables, "object_events"), root, on_route=curate)
     return out.latest(s.ROUTED).select(*s.ROUTED_COLUMNS)
 
 
@@ -344,7 +376,7 @@ def stream_object_routing(spark: SparkSession, tables: str) -> DataFrame:
 def player_archetype_clusters(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     from courtstats.plans.models import player_archetype_clusters as clusters
 
-    return clusters(_final_stats(spark, tables), k)
+    return clusters(_final_stats(spark, tables, ranks=False), k)
 
 
 def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -466,8 +498,8 @@ def totals_ranks(spark: SparkSession, tables: str) -> DataFrame:
     return extracts.season_totals(_t(spark, tables, "game_log")).select("PLAYER_ID", *[f"{m}_RANK" for m in TOTALS_MEASURES])
 
 
-def _staged_stats(spark, tables):
-    return stats.stage_stats_extracts(_t(spark, tables, "totals_extract"))
+def _staged_stats(spark, tables, ranks=False):
+    return stats.stage_stats_extracts(_t(spark, tables, "totals_extract"), ranks=ranks)
 
 
 def per_game_rates(spark: SparkSession, tables: str) -> DataFrame:
@@ -489,12 +521,12 @@ def rank_desc(spark: SparkSession, tables: str) -> DataFrame:
     """The seven highest-first rate ranks, within each extract."""
     from courtstats.schemas import RATE_RANKS
 
-    return _staged_stats(spark, tables).select("extract_id", "player_id", *[r for r, _, d in RATE_RANKS if d])
+    return _staged_stats(spark, tables, ranks=True).select("extract_id", "player_id", *[r for r, _, d in RATE_RANKS if d])
 
 
 def rank_asc(spark: SparkSession, tables: str) -> DataFrame:
     """The lowest-first turnover rank (NULL rates first), within each extract."""
-    return _staged_stats(spark, tables).select("extract_id", "player_id", "tov_per_game", "tov_per_game_rank")
+    return _staged_stats(spark, tables, ranks=True).select("extract_id", "player_id", "tov_per_game", "tov_per_game_rank")
 
 
 def _staged_profiles(spark, tables):
@@ -526,7 +558,7 @@ def rows_at_max(spark: SparkSession, tables: str) -> DataFrame:
 
 def global_max(spark: SparkSession, tables: str) -> DataFrame:
     """The maximum points per game (NULL when there is none)."""
-    return _final_stats(spark, tables).agg(F.max("pts_per_game").alias("max_pts_per_game"))
+    return _final_stats(spark, tables, ranks=False).agg(F.max("pts_per_game").alias("max_pts_per_game"))
 
 
 def profile_lookup(spark: SparkSession, tables: str) -> DataFrame:

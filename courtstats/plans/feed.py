@@ -17,7 +17,7 @@ from courtstats.functions.rates import guarded_ratio
 from courtstats.functions.text import name_normal_form
 from courtstats.operators.dedupe import latest_rows
 from courtstats.operators.ranking import rows_at_best, top_k_with_ties
-from courtstats.schemas import GAME_LOG_COLUMNS, GAME_ROW_KEY, TEAM_PSEUDO_PLAYER_ID
+from courtstats.schemas import COUNT_COLUMNS, GAME_LOG_COLUMNS, GAME_ROW_KEY, TEAM_PSEUDO_PLAYER_ID
 
 REGULAR_SEASON = "Regular Season"
 # Counting columns that can never be negative in a valid box score.
@@ -85,14 +85,14 @@ def game_log_validation(game_log: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") > 0).select(*GAME_ROW_KEY, "ingested_at", "reasons")
 
 
-def write_validated(game_log: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing current rows to ``clean_path`` and failing ones, with their
-    reasons, to ``quarantine_path``; the check runs once over a checkpointed frame.
-    Returns the quarantine's keys and reasons."""
-    checked = validate(current_rows(game_log)).checkpoint(eager=True)
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
-    checked.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_path)
-    return game_log.sparkSession.read.parquet(quarantine_path).select(*GAME_ROW_KEY, "ingested_at", "reasons")
+def write_validated(game_log: DataFrame, path: str) -> DataFrame:
+    """Write current rows with their broken rules to ``path``, passing and failing
+    ones in folders of their own, ``passed=true`` and ``passed=false``.
+    Returns the keys and reasons of the failing rows."""
+    checked = validate(current_rows(game_log))
+    checked.withColumn("passed", F.size("reasons") == 0).write.partitionBy("passed").parquet(path)
+    rows = game_log.sparkSession.read.schema(checked.schema.add("passed", "boolean")).parquet(path)
+    return rows.where(~F.col("passed")).select(*GAME_ROW_KEY, "ingested_at", "reasons")
 
 
 def late_game_rows(game_log: DataFrame, lag_days: float = 2.0) -> DataFrame:
@@ -105,6 +105,22 @@ def late_game_rows(game_log: DataFrame, lag_days: float = 2.0) -> DataFrame:
     )
 
 
+def stat_corrections(game_log: DataFrame) -> DataFrame:
+    """Every statistic that a delivery changed from the delivery before it, with both values.
+
+    Copies of a delivery lie next to it in order and change nothing.
+    """
+    stats = ["min", *COUNT_COLUMNS]
+    before = F.lag(F.struct(*stats)).over(Window.partitionBy(*GAME_ROW_KEY).orderBy("ingested_at"))
+    pairs = [
+        F.struct(F.lit(c).alias("stat"), F.col(f"before.{c}").cast("double").alias("old_value"), F.col(c).cast("double").alias("new_value"))
+        for c in stats
+    ]
+    later = game_log.select(*GAME_ROW_KEY, "ingested_at", *stats, before.alias("before")).where(F.col("before").isNotNull())
+    cells = later.select(*GAME_ROW_KEY, F.col("ingested_at").alias("corrected_at"), F.inline(F.array(*pairs)))
+    return cells.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def unknown_team_rows(game_log: DataFrame, teams: DataFrame) -> DataFrame:
     """Current rows whose team is missing or unknown, or whose opponent is unknown."""
     known = teams.select("team_id")

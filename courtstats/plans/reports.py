@@ -169,3 +169,21 @@ def metric_correlations(stats: DataFrame, metrics: list[str] = RATE_COLUMNS) ->
     return joined.select(
         "metric_a", "metric_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), pearson.alias("pearson")
     )
+
+
+def team_production(stats: DataFrame, teams: DataFrame) -> DataFrame:
+    """Production of the players of each team, and who leads it in points per game; players without a team are a group."""
+    rates = ["pts_per_game", "reb_per_game", "ast_per_game"]
+    own = stats.select("team_id", "player_name", "pts", *rates).checkpoint()
+    totals = own.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("pts").alias("pts"), *[F.avg(r).alias(f"avg_{r}") for r in rates],
+        F.max("pts_per_game").alias("top_pts_per_game"),
+    )
+    leaders = rows_at_best(own, "pts_per_game", ["team_id"]).groupBy(F.col("team_id").alias("_team")).agg(
+        F.sort_array(F.collect_list("player_name")).alias("top_scorers")
+    )
+    named = teams.select("team_id", "team_name", "conference")
+    return totals.join(leaders, F.col("team_id").eqNullSafe(F.col("_team")), "left").join(named, "team_id", "left").select(
+        "team_id", "team_name", "conference", "players", "pts", *[f"avg_{r}" for r in rates], "top_pts_per_game",
+        F.coalesce("top_scorers", F.array().cast("array<string>")).alias("top_scorers"),
+    )

@@ -131,7 +131,7 @@ def write_versions(
         rows = base.select(F.lit(base_version).cast("bigint").alias(extract_col), *staged.drop(extract_col).columns).unionByName(staged)
     exploded = version_rows(rows, ids, key, extract_col).drop(extract_col).withColumnRenamed("version", "snapshot_id")
     (
-        exploded.repartition("snapshot_id", key)
+        exploded.repartition("snapshot_id", key, F.when(F.col(key).isNull(), F.xxhash64(*exploded.columns)))  # spread NULL keys
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_id")
