@@ -168,10 +168,11 @@ def one_of_each(
     groups = duplicate_groups(prints, distance, key)
     order = F.struct(F.col(key).isNull(), F.col(key), "_doc")
     first = prints.join(groups, "fingerprint").groupBy("group").agg(F.min(order)["_doc"].alias("_doc"))
-    kept = documents.withColumn("_doc", identity).join(settled(first.select("_doc"), "kept"), "_doc", "left_semi")
+    rows = documents.select(F.struct("*").alias("row"), identity.alias("_doc"))
+    kept = rows.join(settled(first.select("_doc"), "kept"), "_doc", "left_semi")
     # Only rows that stand in the table more than once have to be brought together.
     repeated = settled(prints.groupBy("_doc").count().where("count > 1").select("_doc"), "repeated-rows")
     if not repeated.isEmpty():
         once = kept.join(repeated, "_doc", "left_anti")
         kept = once.unionByName(kept.join(repeated, "_doc", "left_semi").dropDuplicates(["_doc"]))
-    return kept.drop("_doc")
+    return kept.select("row.*")

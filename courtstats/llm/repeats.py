@@ -8,7 +8,8 @@ of at least ``LEAST`` words that repeats has a kept suffix in both places.
 A neighbour may share less of the passage than a document further off.  So
 where neighbours do not already account for the text around a shared suffix,
 whole windows of the least length are sorted and compared in the same way, and
-equal neighbours then always share a full passage.
+equal neighbours then always share a full passage.  Suffixes and windows are
+sorted by hash, so the words of every passage are compared before it counts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,7 +191,31 @@ def _repeats(texts: DataFrame, suffixes: DataFrame, least: int) -> DataFrame:
     asked = asked.groupBy("doc").agg(F.collect_set("suffix").alias("shared"), F.collect_set("known").alias("known"))
     windows = F.arrow_udf(_windows(least), SUFFIXES)("text", "shared", "known")
     full = _matches(settled(texts.join(asked, "doc").select("doc", F.inline(windows)), "windows"))
-    return _merged(long.unionByName(_stretches(full, least)))
+    return _same_words(texts, settled(_merged(long.unionByName(_stretches(full, least))), "repeats"))
+
+
+def _digests(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each span of a text with a digest of its words."""
+    out, asked = [], iter(spans.to_pylist())
+    for part in slices(texts):
+        for text in part:
+            words = text.split()
+            out.append([span | {"digest": xxhash.xxh3_128_digest(b" ".join(words[span["start"] : span["end"]]))} for span in next(asked)])
+    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])))
+
+
+def _same_words(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The repeats that hold the same words in both documents."""
+    sides = repeats.select("doc", "start", "end").unionByName(
+        repeats.select(F.col("other").alias("doc"), *[(F.col(c) - F.col("shift")).alias(c) for c in ("start", "end")])
+    )
+    asked = sides.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    digests = F.arrow_udf(_digests, "array<struct<start:int,end:int,digest:binary>>")("text", "spans")
+    words = settled(texts.join(asked, "doc").select("doc", F.inline(digests)), "words").distinct()
+    others = words.select(F.col("doc").alias("other"), F.col("start").alias("_start"), F.col("end").alias("_end"), "digest")
+    at_other = repeats.withColumns({"_start": F.col("start") - F.col("shift"), "_end": F.col("end") - F.col("shift")})
+    both = at_other.join(words, ["doc", "start", "end"]).join(others, ["other", "_start", "_end", "digest"])
+    return both.select(*repeats.columns)
 
 
 def identity(key: str = "doc_id", text: str = "text") -> Column:
@@ -243,14 +269,15 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST) -> DataFrame:
     """The documents with each repeated passage left in one place only.
 
-    Texts without repeats stay as they are.  A document of which nothing is
-    left goes.
+    Texts without repeats stay as they are, and so do all other columns.  A
+    document of which nothing is left goes.
     """
     texts = _identified(documents, key, text, least)
-    spans = _repeats(texts, _suffix_table(texts), least).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    spans = settled(spans.withColumnRenamed("doc", "_doc"), "spans")
-    marked = documents.withColumn("_doc", identity(key, text)).join(spans, "_doc", "left")
+    spans = _repeats(texts, _suffix_table(texts), least).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    rows = documents.select(F.struct("*").alias("row"), identity(key, text).alias("doc"))
+    marked = rows.join(settled(spans, "spans"), "doc", "left")
     without = F.arrow_udf(_without, "string").asNondeterministic()  # else the filter below cuts every text a second time
-    cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(without(text, "_spans"))
-    kept = marked.withColumn("_cut", cut).where(F.col("_spans").isNull() | (F.trim("_cut") != ""))
-    return kept.select(*[F.col("_cut").alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    whole = F.col("row")[text]
+    cut = F.when(F.col("spans").isNull(), whole).otherwise(without(whole, "spans"))
+    kept = marked.withColumn("cut", cut).where(F.col("spans").isNull() | (F.trim("cut") != ""))
+    return kept.select(*[F.col("cut").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns])

@@ -177,3 +177,20 @@ def test_minimisers_leave_no_gap():
     kept = repeats.minimisers(hashed, np.arange(3000, 0, -1))
     assert np.diff(kept).max() <= repeats.REACH
     assert kept[0] < repeats.REACH and kept[-1] > 3000 - repeats.LEAST - 1
+
+
+def test_columns_may_have_any_name(spark, documents):
+    names = ["_doc", "_spans", "_cut", "doc", "row", "spans", "cut", "key", "fingerprint", "group"]
+    more = documents.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names) if name not in documents.columns])
+    for operator in (repeats.without_repeats, near_duplicates.one_of_each):
+        kept = operator(more)
+        assert kept.columns == more.columns
+        assert sorted(map(str, kept.select(*documents.columns).collect())) == sorted(map(str, operator(documents).collect()))
+        assert {r["_spans"] for r in kept.collect()} == {1}
+
+
+def test_equal_hashes_of_different_words_are_no_repeat(spark):
+    texts = spark.createDataFrame([(1, "x a b c d"), (2, "a b c d"), (2, "a b c d"), (3, "a b X d")], "doc bigint, text string")
+    found = [(1, 2, 1, 1, 5), (1, 3, 1, 1, 5), (2, 3, 0, 0, 2)]
+    stretches = spark.createDataFrame(found, "doc bigint, other bigint, shift int, start int, end int")
+    assert sorted(map(tuple, repeats._same_words(texts, stretches).collect())) == [found[0], found[2]]
