@@ -185,3 +185,12 @@ def test_scaled_vectors(spark):
     own = spark.createDataFrame(rows, "vec_id bigint, e array<float>")
     got = own.orderBy("vec_id").select(inner_products.scaled(own["e"], 1024)).collect()
     assert [r[0] for r in got] == [[512, -1], None, None, None, None, []]
+
+
+def test_a_null_key_is_the_first_of_its_copies(spark):
+    documents = spark.createDataFrame([(None, MANY, "en"), (1, MANY, "en"), (2, MANY, "de")], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    found = filter_audit.filter_interactions(documents, labels, FILTERS, "E").where("filter_order = 'ABCDE' AND step = 5")
+    assert {r["part"]: (r["kept"], r["removed"]) for r in found.collect()} == {"en": (1, 1), "de": (0, 1)}
+    drawn = importance.importance_sample(documents, documents.select("text"), percent=100)
+    assert {r["doc_id"] for r in drawn.where("rank IS NOT NULL").collect()} == {None, 1, 2}
