@@ -60,6 +60,23 @@ SEASON_STATS_COLUMNS = [
 ]
 
 
+def recover_player_ids(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
+    """Fill in player ids by name, curate both tables with them and list the rows left without one."""
+    from courtstats.plans import recovery
+
+    root = storage.new_work_dir(spark, "recovered-ids")
+    totals, landed_profiles = _t(spark, tables, "totals_extract"), _t(spark, tables, "profile_extract")
+    recovery.recoverable_ids(totals, landed_profiles).write.parquet(f"{root}/recovered")
+    recovered = spark.read.parquet(f"{root}/recovered")
+    totals = recovery.with_recovered_ids(totals, recovered, "stats")
+    landed_profiles = recovery.with_recovered_ids(landed_profiles, recovered, "profiles")
+    stats.run_stats_curation(spark, totals, f"{root}/stats", run_date)
+    profiles.run_metadata_curation(spark, landed_profiles, f"{root}/metadata", run_date)
+    recovery.still_without_id(totals).write.parquet(f"{root}/without-id/stats")
+    recovery.still_without_id(landed_profiles).write.parquet(f"{root}/without-id/profiles")
+    return recovered.select(*recovery.REPORT_COLUMNS)
+
+
 def multi_season_stats(spark: SparkSession, tables: str, run_date=None) -> DataFrame:
     """Upsert all landed totals into one table of many seasons, rewriting only what changed."""
     table = seasons.season_stats_table(spark, f"{storage.new_work_dir(spark, 'season-stats')}/player_stats")
@@ -75,6 +92,15 @@ def snapshot_diff(spark: SparkSession, tables: str, old: int = 5, new: int = 9)
     return versions.snapshot_diff(_curated_snapshots(spark, tables), old, new)
 
 
+def expire_stats_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Store a version per extract, then delete all but the last of each month."""
+    table = _curated_snapshots(spark, tables)
+    landed = _t(spark, tables, "totals_extract").groupBy(F.col("extract_id").cast("bigint").alias("version"))
+    return versions.expire_versions(
+        table, landed.agg(F.max("landed_at").alias("landed_at")), f"{storage.new_work_dir(spark, 'expired')}/versions"
+    )
+
+
 def player_lookup(spark: SparkSession, tables: str, name: str | None = None, version: int | None = None) -> DataFrame:
     """Without a name, looks up the player with the most points in the chosen version."""
     table = _curated_snapshots(spark, tables)
@@ -284,6 +310,7 @@ approx_distinct_players = _feed(feed.approx_distinct_players)
 stat_corrections = _feed(feed.stat_corrections)
 team_game_context = _feed(lineups.team_game_context)
 player_impact_ratings = _feed(lineups.player_impact_ratings)
+teammate_pairs = _feed(lineups.teammate_pairs)
 team_game_scores = _feed(teams.team_game_scores)
 head_to_head_records = _feed(teams.head_to_head_records)
 team_points_allowed = _feed(teams.team_points_allowed)
@@ -379,6 +406,17 @@ def player_archetype_clusters(spark: SparkSession, tables: str, k: int = 5) -> D
     return clusters(_final_stats(spark, tables, ranks=False), k)
 
 
+def player_development_forecast(spark: SparkSession, tables: str, season: str = "2024-25") -> DataFrame:
+    """Forecast the season after ``season``; how well ``season`` itself could be forecast is written beside it."""
+    from courtstats.plans import forecast
+
+    root = storage.new_work_dir(spark, "development")
+    forecast.season_lines(_t(spark, tables, "game_log"), season).write.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines")
+    forecast.forecast_errors(lines, season).write.parquet(f"{root}/errors")
+    return forecast.player_development_forecast(lines, season)
+
+
 def win_probability_model(spark: SparkSession, tables: str) -> DataFrame:
     from courtstats.plans.models import win_probability_model as model
 

@@ -54,6 +54,11 @@ class SnapshotTable:
             raise UnknownVersionError(f"{self.root} has no version {version}")
         return self.spark.read.parquet(self.path(version))
 
+    def drop(self, version: int) -> None:
+        """Delete a version that this run stored.  Its marker goes first, so half a version is never read."""
+        storage.remove_own(self.spark, f"{self.path(version)}/_SUCCESS")
+        storage.remove_own(self.spark, self.path(version))
+
     def read_or_empty(self, version: int | None, schema: T.StructType) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], schema)

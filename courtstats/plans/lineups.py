@@ -1,4 +1,4 @@
-"""What line-ups tell: the effect of each player on the margin, and who is missing before a game."""
+"""What line-ups tell: the effect of players and pairs on the margin, and who is missing before a game."""
 
 from __future__ import annotations
 
@@ -84,3 +84,39 @@ def _absent(current: DataFrame, form: DataFrame) -> DataFrame:
     )
     missing = expected.join(lineups, ["game_id", "is_home", "player_id"], "left_anti")
     return missing.groupBy("game_id", "is_home").agg(F.count(F.lit(1)).alias("absent"))
+
+
+def teammate_pairs(game_log: DataFrame) -> DataFrame:
+    """How a team fares with both of two teammates and with only one of them, per regular season.
+
+    Games in which exactly one played follow from the games of each player and
+    those of the pair, so only pairs that shared a line-up are ever formed.
+    """
+    home = F.col("is_home")
+    on_floor = F.when(F.col("min").isNotNull(), F.col("player_id"))
+    games = current_rows(regular_season(game_log)).groupBy("game_id").agg(
+        F.max("season").alias("season"),
+        F.coalesce(F.sum(F.when(home, F.col("pts")).otherwise(-F.col("pts"))), F.lit(0)).alias("margin"),
+        (F.min("is_home") != F.max("is_home")).alias("both_sides"),
+        *[F.max(F.when(home == side, F.col("team_id"))).alias(f"team_{side}") for side in (True, False)],
+        *[F.collect_list(F.when(home == side, on_floor)).alias(f"players_{side}") for side in (True, False)],
+    ).where("both_sides")
+    own = F.struct(F.col("team_True").alias("team_id"), F.col("margin"), F.col("players_True").alias("players"))
+    other = F.struct(F.col("team_False").alias("team_id"), (-F.col("margin")).alias("margin"), F.col("players_False").alias("players"))
+    lineups = games.select("season", F.inline(F.array(own, other))).where(F.col("team_id").isNotNull())
+    firsts = lineups.select("*", F.explode("players").alias("player_a"))
+    # A player also makes a pair with themselves: these rows count all games of the player.
+    pairs = firsts.select("*", F.explode(F.filter("players", lambda p: p >= F.col("player_a"))).alias("player_b"))
+    team = ["season", "team_id"]
+    tally = pairs.groupBy(*team, "player_a", "player_b").agg(F.count(F.lit(1)).alias("n"), F.sum("margin").alias("sum")).checkpoint()
+    single = tally.where("player_a = player_b")
+    a = single.select(*team, "player_a", F.col("n").alias("n_a"), F.col("sum").alias("sum_a"))
+    b = single.select(*team, "player_b", F.col("n").alias("n_b"), F.col("sum").alias("sum_b"))
+    apart = F.col("n_a") + F.col("n_b") - 2 * F.col("n")
+    return tally.where("player_a < player_b").join(a, [*team, "player_a"]).join(b, [*team, "player_b"]).select(
+        *team, "player_a", "player_b",
+        F.col("n").alias("games_together"),
+        (F.col("sum") / F.col("n")).alias("avg_margin_together"),
+        apart.alias("games_apart"),
+        F.when(apart > 0, (F.col("sum_a") + F.col("sum_b") - 2 * F.col("sum")) / apart).alias("avg_margin_apart"),
+    )

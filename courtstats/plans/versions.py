@@ -109,3 +109,20 @@ def merge_outcomes(staged: DataFrame, ids: list[int]) -> DataFrame:
         (F.coalesce(F.col("_prev_rows"), F.lit(0)) - m).cast("bigint").alias("retained"),
         F.col("rows_after").cast("bigint"),
     )
+
+
+def expire_versions(table: SnapshotTable, landed: DataFrame, report: str) -> DataFrame:
+    """Delete every stored version but the last of each calendar month; all versions, with ``kept``.
+
+    ``landed`` (``version, landed_at``) dates them.  The newest version is the last
+    of its month, so the current table stays.  What goes is written to ``report``
+    before anything is deleted.
+    """
+    sizes = table.history().groupBy(F.col("snapshot_id").alias("version")).agg(F.count(F.lit(1)).alias("table_rows"))
+    month = Window.partitionBy(F.trunc("landed_at", "month"))
+    dated = sizes.join(landed, "version").withColumn("kept", F.col("version") == F.max("version").over(month))
+    dated.select("version", "landed_at", "table_rows", "kept").write.parquet(report)
+    done = table.spark.read.parquet(report)
+    for row in done.where(~F.col("kept")).select("version").collect():
+        table.drop(row["version"])
+    return done

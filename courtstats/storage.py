@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: The work folders named by this process; only what lies in them may be removed.
+_own_folders: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -34,7 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/courtstats/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/courtstats/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder inside a work folder of this process; any other path is refused."""
+    if ".." in path.split("/") or not any(path.startswith(f"{own}/") for own in _own_folders):
+        raise PermissionError(f"{path} was not made by this run")
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def _fs(spark: SparkSession, path: str):
