@@ -24,8 +24,10 @@ from courtstats.llm.components import components
 from courtstats.llm.tables import settled
 
 SEGMENTS = 32
-#: Groups beyond the distance; cells are choices of this many groups.
+#: Fewest groups that a cell is made of.
 SHARED_GROUPS = 3
+#: Fingerprints in an average cell, beyond which cells are made of more groups.
+CELL = 64
 #: Fingerprints of one cell in one task; larger cells are compared block by block.
 BLOCK = 100_000
 
@@ -64,14 +66,24 @@ def _simhashes(texts: list[bytes], width: int) -> np.ndarray:
     return out
 
 
-def _cells(fingerprint: Column, distance: int) -> Column:
-    """The grid cells of a fingerprint's embedding, one for each choice of ``SHARED_GROUPS`` groups."""
+def shared_groups(count: int, distance: int) -> int:
+    """How many groups a cell is made of, so that cells get finer as fingerprints become more.
+
+    A segment's bit count is 0, 1 or 2 with odds of 1:2:1, which is 1.5 bits.
+    """
+    bits = 1.5 * SEGMENTS
+    fine = (n for n in range(SHARED_GROUPS, SEGMENTS - distance) if count <= CELL * 2 ** (bits * n / (distance + n)))
+    return next(fine, SEGMENTS - distance)
+
+
+def _cells(fingerprint: Column, distance: int, shared: int) -> Column:
+    """The grid cells of a fingerprint's embedding, one for each choice of ``shared`` groups."""
     low = F.lit(0x5555555555555555)
     shifted = F.shiftrightunsigned(fingerprint, 1)
     one, two = fingerprint.bitwiseXOR(shifted).bitwiseAND(low), fingerprint.bitwiseAND(shifted).bitwiseAND(low)
     counts = one.bitwiseOR(F.shiftleft(two, 1))
-    groups = [sum(3 << (2 * int(s)) for s in own) for own in np.array_split(np.arange(SEGMENTS), distance + SHARED_GROUPS)]
-    masks = np.array([sum(own) for own in combinations(groups, SHARED_GROUPS)], np.uint64).view(np.int64)
+    groups = [sum(3 << (2 * int(s)) for s in own) for own in np.array_split(np.arange(SEGMENTS), distance + shared)]
+    masks = np.array([sum(own) for own in combinations(groups, shared)], np.uint64).view(np.int64)
     return F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(int(m)))) for i, m in enumerate(masks)])
 
 
@@ -102,7 +114,8 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 4) -> DataFrame:
     of a large group.  ``fingerprints`` has one distinct long column.
     """
     name = fingerprints.columns[0]
-    cells = fingerprints.select(F.explode(_cells(F.col(name), distance)).alias("cell"), F.col(name).alias("a"))
+    shared = shared_groups(fingerprints.count(), distance)
+    cells = fingerprints.select(F.explode(_cells(F.col(name), distance, shared)).alias("cell"), F.col(name).alias("a"))
     crowded = settled(cells.groupBy("cell").count().where(F.col("count") > BLOCK), "crowded-cells")
     if crowded.isEmpty():
         dealt = cells.withColumn("block", F.lit(0))

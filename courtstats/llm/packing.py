@@ -4,7 +4,7 @@ Only lengths matter to packing, and there are no more lengths than tokens in a
 sequence.  So the documents are counted by length, the driver packs those
 counts - at most ``capacity`` numbers, whatever the corpus - into patterns of
 lengths with a number of copies each, and every piece finds its place by its
-rank among pieces of equal length.
+rank among pieces of equal length.  Pieces as long as a sequence need no rank.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from courtstats.llm.tables import settled
 
 #: Words whose tokens a worker remembers.
 REMEMBERED = 250_000
-#: Shares into which the pieces of one length are dealt for ranking.
-SHARES = 64
+#: Pieces of one length that are ranked together, and the most such shares in a large corpus.
+SHARE = 1000
+MOST_SHARES = 20_000
 
 
 @lru_cache(1)
@@ -165,22 +166,45 @@ def best_two_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int
     return patterns
 
 
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Into how many shares the pieces of each length are dealt for ranking.
+
+    No share has many more than ``SHARE`` pieces or, in a large corpus, its part of ``MOST_SHARES``.
+    """
+    return -(-counts // max(SHARE, -(-int(counts.sum()) // MOST_SHARES)))
+
+
 def packed(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``: gapless from 0 within sequences of at most ``capacity``.
 
     Lengths must be from 1 to ``capacity``.  Equal pieces may trade places.
+    Pieces that fill a sequence stay where they are; their sequences have negative ids.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    columns = [F.col(f"`{c}`") for c in names]
-    share = F.pmod(F.xxhash64(*columns), F.lit(SHARES)).cast("int")
-    dealt = settled(pieces.select(*columns, share.alias("_share")), "pieces")
-    counts = np.zeros((capacity + 1, SHARES), np.int64)
-    for row in dealt.groupBy(F.col(length).alias("n"), "_share").count().collect():
-        counts[row["n"], row["_share"]] = row["count"]
-    ranked_from = (np.cumsum(counts) - counts.ravel()).reshape(counts.shape)
+    row = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
+    # The number is written with the row, so it stays the same whoever reads it.
+    rows = settled(pieces.select(row, F.col(length).cast("int").alias("size"), F.monotonically_increasing_id().alias("number")), "pieces")
+    full = rows.where(F.col("size") == capacity).select("row.*", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+
+    short = rows.where(F.col("size") < capacity)
+    counts = np.zeros(capacity, np.int64)
+    for size, count in short.groupBy("size").count().collect():
+        counts[size] = count
+    parts = shares(counts)
+    sizes = np.flatnonzero(parts)
+    first = np.cumsum(parts) - parts
+    deal = pieces.sparkSession.createDataFrame(
+        [(int(n), int(first[n]), int(parts[n])) for n in sizes], "size int, first int, parts int"
+    )
+    share = F.col("first") + F.pmod(F.xxhash64("number"), "parts").cast("int")
+    dealt = short.join(F.broadcast(deal), "size").select("row", "number", share.alias("share"))  # a row for each length
+    held = np.zeros(parts.sum(), np.int64)
+    for number, count in dealt.groupBy("share").count().collect():
+        held[number] = count
+    ranked_from = np.cumsum(held) - held
 
     slots, sequence = [], 0
-    for pattern, copies in best_two_fit(counts.sum(1), capacity):
+    for pattern, copies in best_two_fit(counts, capacity):
         offset = 0
         for size in pattern:
             slots.append((size, copies, sequence, offset))
@@ -190,13 +214,12 @@ def packed(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> D
     slot_from = np.cumsum(table[:, 1]) - table[:, 1]
 
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
-    def place(sizes: pa.Array, shares: pa.Array, ranks: pa.Array) -> pa.Array:
-        at = ranked_from[sizes.to_numpy(), shares.to_numpy()] + ranks.to_numpy() - 1
+    def place(own: pa.Array, ranks: pa.Array) -> pa.Array:
+        at = ranked_from[own.to_numpy()] + ranks.to_numpy() - 1
         slot = np.searchsorted(slot_from, at, "right") - 1
         found = [table[slot, 2] + at - slot_from[slot], table[slot, 3]]
         return pa.StructArray.from_arrays([pa.array(x) for x in found], ["sequence_id", "offset"])
 
-    equal = Window.partitionBy(length, "_share").orderBy(F.xxhash64(*columns), *columns)
-    ranked = dealt.withColumn("_rank", F.row_number().over(equal))
-    placed = ranked.withColumn("_place", place(F.col(length), F.col("_share"), F.col("_rank")))
-    return placed.select(*columns, "_place.sequence_id", "_place.offset")
+    ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("share").orderBy("number")))
+    placed = ranked.select("row", place("share", "rank").alias("place"))
+    return full.unionByName(placed.select("row.*", "place.sequence_id", "place.offset"))

@@ -83,6 +83,16 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, block):
     assert joined(links, values) == joined(pairs, values)
 
 
+def test_finer_cells_lose_no_link(spark, monkeypatch):
+    values = fingerprints()
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
+    usual = joined([tuple(r) for r in near_duplicates.fingerprint_links(frame).collect()], values)
+    monkeypatch.setattr(near_duplicates, "SHARED_GROUPS", 6)
+    assert joined([tuple(r) for r in near_duplicates.fingerprint_links(frame).collect()], values) == usual
+    groups = [near_duplicates.shared_groups(10**n, 4) for n in range(13)]
+    assert groups == sorted(groups) and groups[0] == 6 < groups[-1]
+
+
 def test_groups_carry_the_smallest_key(spark):
     rows = [(5, 0), (3, 1), (None, 3), (9, 1 << 40), (9, 1 << 40), (None, -1), (2, 0x7777777700000000)]
     frame = spark.createDataFrame(rows, "doc_id bigint, fingerprint bigint")

@@ -54,6 +54,24 @@ def test_sequences_are_gapless_and_full(spark, pieces):
         assert len(by) <= least * 1.01 + 1
 
 
+def test_no_length_is_ranked_in_one_task():
+    few = np.array([0, 10, 3_000, 0, 90_000])
+    assert packing.shares(few).tolist() == [0, 1, 3, 0, 90]
+    for times in (1, 10**3, 10**6):
+        parts = packing.shares(few * times)
+        largest = (few[few > 0] * times / parts[few > 0]).max()
+        assert largest <= max(1000, few.sum() * times / 20_000 + 1) and parts.sum() <= 20_000 + len(few)
+
+
+def test_packed_columns_may_have_any_name(spark):
+    rows = [(i, "x", i % 5 + 60, None, 1.5) for i in range(500)]
+    frame = spark.createDataFrame(rows, "number int, row string, length bigint, share string, size double")
+    placed = packing.packed(frame, 64)
+    assert placed.columns == [*frame.columns, "sequence_id", "offset"]
+    assert sorted(placed.drop("sequence_id", "offset").collect()) == sorted(frame.collect())
+    assert placed.select("sequence_id").distinct().count() == 500  # no two of them fit together
+
+
 def test_two_that_fit_better_replace_the_shortest():
     counts = np.zeros(101, np.int64)
     counts[[60, 30, 22, 18]] = 1
