@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from courtstats.llm.arrays import slices
 from courtstats.llm.tables import settled
 
-#: Words whose tokens a worker remembers.
-REMEMBERED = 250_000
+#: Words whose tokens a worker remembers, about 200 bytes each.
+REMEMBERED = 1_000_000
 #: Pieces of one length that are ranked together, and the most such shares in a large corpus.
 SHARE = 1000
 MOST_SHARES = 20_000
