@@ -143,8 +143,9 @@ def test_nth_highest_even_with_a_rough_sketch(spark, accuracy):
 
 def plain_products(rows, queries, k):
     out = []
-    for q, a in queries.items():
-        scores = [(-sum(x * y for x, y in zip(a, b)), key) for key, b in rows.items() if key != q and len(a) == len(b)]
+    for row in queries:
+        q, a = row
+        scores = [(-sum(x * y for x, y in zip(a, b)), key) for key, b in (r for r in rows if r is not row) if len(a) == len(b)]
         out += [(q, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
     return sorted(out)
 
@@ -155,18 +156,26 @@ def test_largest_inner_products_match_all_pairs(spark, monkeypatch, sparse):
     rng = np.random.default_rng(2)
     matrix = rng.integers(-40, 60, (1500, 24)) * (rng.random((1500, 24)) < (0.1 if sparse else 1))
     matrix[100:400] = matrix[7]  # many copies, so many ties
-    rows = {i: v.tolist() for i, v in enumerate(matrix)} | {2000: [1, 2], 2001: [3, 4], 2002: [0] * 24, 2003: []}
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)] + [(2000, [1, 2]), (2001, [3, 4]), (2002, [0] * 24), (2003, [])]
+    rows += [(5, rows[5][1])]
     vectors = spark.createDataFrame(
-        [(k, v, 1) for k, v in rows.items()] + [(5, rows[5], 1), (None, rows[3], 1), (3000, None, 1)],
+        [(k, v, 1) for k, v in rows] + [(None, rows[3][1], 1), (3000, None, 1)],
         "vec_id bigint, vector array<bigint>, score int",
     )
-    asked = {k: v for k, v in rows.items() if k % 100 == 0 or k > 1999}
+    asked = [row for row in rows if row[0] % 100 == 0 or row[0] > 1999]
     queries = vectors.where("vec_id % 100 = 0 or vec_id > 1999")
     got = inner_products.largest_inner_products(vectors, queries, 10)
     assert sorted(map(tuple, got.collect())) == plain_products(rows, asked, 10)
     assert inner_products.largest_inner_products(vectors.limit(0), queries.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_a_key_are_all_found(spark):
+    rows = [(1, [5, 0]), (1, [5, 0]), (1, [4, 9]), (2, [3, 1]), (100, [2, 0]), (100, [2, 0]), (100, [1, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = inner_products.largest_inner_products(vectors, vectors.where("vec_id = 100"), 4)
+    assert sorted(map(tuple, got.collect())) == plain_products(rows, [row for row in rows if row[0] == 100], 4)
+
+
 def test_threshold_keeps_every_winner():
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(6000, 32)) * 100 * rng.random(32) ** 4
