@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from courtstats.operators import dedupe
 from courtstats.operators.merge import apply_in_order, upsert
 from courtstats.operators.snapshots import SnapshotTable, UnknownVersionError
 from courtstats.plans import stats
@@ -92,3 +93,13 @@ def test_half_written_version_is_invisible_and_replaced(spark, scratch):
 
 def rows_of(df):
     return sorted((r.player_id, r.pts) for r in df.collect())
+
+
+def test_current_versions_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = [(i % 900, i % 2 == 0, i // 900, f"v{i}") for i in range(2700)] * 2
+    log = spark.createDataFrame(rows, "id bigint, home boolean, sent int, value string")
+    whole = dedupe.latest_rows(log, ["id", "home"], "sent")
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 100)
+    parts = dedupe.latest_rows(log, ["id", "home"], "sent")
+    assert parts.rdd.getNumPartitions() == 54
+    assert sorted(parts.collect()) == sorted(whole.collect()) == sorted(set(r for r in rows if r[2] == 2))
