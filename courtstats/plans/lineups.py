@@ -9,11 +9,14 @@ from courtstats.functions.rates import guarded_ratio
 from courtstats.operators.least_squares import sparse_ridge
 from courtstats.plans.feed import current_rows, played, regular_season
 from courtstats.plans.teams import sides
-from courtstats.schemas import GAME_LOG_COLUMNS
+from courtstats.schemas import GAME_ROW_KEY
 
 #: The unknown that stands for playing at home.
 HOME = "home"
 
+#: What sides and line-ups are made of.
+CONTEXT_COLUMNS = [*GAME_ROW_KEY, "team_id", "opponent_team_id", "game_date", "season", "season_type", "won", "min", "pts"]
+
 
 def player_impact_ratings(game_log: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each player's effect on the game margin over 48 minutes, per regular season.
@@ -54,7 +57,7 @@ def team_game_context(game_log: DataFrame) -> DataFrame:
     Days of rest, games in the last seven days, share of games won by the team and by
     its opponent, and how many players of the team's last game are missing from this one's line-up.
     """
-    current = current_rows(game_log).select(*GAME_LOG_COLUMNS).checkpoint()
+    current = current_rows(game_log).select(*CONTEXT_COLUMNS).checkpoint()
     own = sides(current).where(F.col("team_id").isNotNull()).select("game_id", "is_home", "team_id", "season", "game_date", "won")
     day = F.unix_date("game_date")
     earlier = Window.partitionBy("team_id", "season").orderBy(day)

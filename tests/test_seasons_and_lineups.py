@@ -9,6 +9,7 @@ from courtstats import catalog, jobs, storage
 from courtstats.functions.casts import lenient_double
 from courtstats.operators.snapshots import SnapshotTable
 from courtstats.plans import feed, lineups, rebuild
+from courtstats.schemas import COUNT_COLUMNS
 from courtstats.sources.csv_files import land_csv_by_key, scan_csv
 from courtstats.sources.tables import read_table
 from tests.conftest import data_dir
@@ -75,6 +76,14 @@ def test_game_context_knows_nothing_of_later_games(spark):
     assert same(full.where(before), lineups.team_game_context(turned).where(before))
 
 
+def test_game_context_needs_few_columns(spark, monkeypatch):
+    log = read_table(spark, data_dir("sf0.001"), "game_log").where("season = '2024-25'")
+    full = lineups.team_game_context(log)
+    few = feed.current_rows(log).drop("player_name", "nickname", "age", *[c for c in COUNT_COLUMNS if c != "pts"])
+    monkeypatch.setattr(lineups, "current_rows", lambda rows: few)
+    assert same(full, lineups.team_game_context(log))
+
+
 def test_routed_events_leave_curated_tables(spark, monkeypatch, scratch):
     monkeypatch.setattr(storage, "new_work_dir", lambda spark, label: f"{scratch}/{label}")
     src = data_dir("sf0.001")
