@@ -178,3 +178,31 @@ def test_a_replayed_batch_starts_only_the_run_that_failed(spark, scratch):
     routed = run().latest(stream_events.ROUTED).count()
     assert calls[1] == calls[2]
     assert len(calls) == routed + 1
+
+
+def test_datasets_are_curated_side_by_side(spark, scratch):
+    from threading import Barrier
+
+    from courtstats.streaming import events as stream_events
+
+    src, running, begun = data_dir("sf0.001"), [], set()
+    both = Barrier(2, timeout=60)
+
+    def on_route(dataset: str, key: str) -> None:
+        assert dataset not in running
+        running.append(dataset)
+        if dataset not in begun:
+            begun.add(dataset)
+            both.wait()  # for the first run of the other dataset
+        running.remove(dataset)
+
+    stream_events.route_stream(stream_table(spark, src, "object_events"), scratch, on_route=on_route, side_by_side=True)
+    assert begun == {"stats", "profiles"}
+
+
+def test_an_announced_file_without_rows_starts_no_job(spark, scratch):
+    from courtstats.streaming import events as stream_events
+
+    landed = [read_table(spark, data_dir("sf0.001"), name) for name in ("totals_extract", "profile_extract")]
+    stream_events.announced_curations(*landed, scratch)("stats", "raw_stats/none.csv")
+    assert os.listdir(scratch) == []
