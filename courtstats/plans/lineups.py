@@ -11,9 +11,6 @@ from courtstats.plans.feed import current_rows, played, regular_season
 from courtstats.plans.teams import sides
 from courtstats.schemas import GAME_ROW_KEY
 
-#: The unknown that stands for playing at home.
-HOME = "home"
-
 #: What sides and line-ups are made of.
 CONTEXT_COLUMNS = [*GAME_ROW_KEY, "team_id", "opponent_team_id", "game_date", "season", "season_type", "won", "min", "pts"]
 
@@ -26,29 +23,26 @@ def player_impact_ratings(game_log: DataFrame, penalty: float = 10.0) -> DataFra
     credited for strong teammates or weak opponents.  ``penalty`` pulls the
     ratings of players with few minutes towards zero.
     """
-    rows = current_rows(regular_season(game_log)).select("season", "game_id", "is_home", "player_id", "min", "pts").checkpoint()
+    rows = current_rows(regular_season(game_log))
     sign = F.when(F.col("is_home"), 1.0).otherwise(-1.0)
-    on_floor = rows.where((F.col("min") > 0) & (F.col("min") <= 80))
-    games = rows.groupBy("season", "game_id").agg(
-        F.coalesce(F.sum(sign * F.col("pts")), F.lit(0.0)).alias("target"),
-        F.count_distinct(F.when((F.col("min") > 0) & (F.col("min") <= 80), F.col("is_home"))).alias("sides"),
-    ).where(F.col("sides") == 2).drop("sides")
-    used = on_floor.join(games, ["season", "game_id"], "left_semi")
-    minutes = used.groupBy("season", "game_id", F.col("player_id").cast("string").alias("unknown")).agg(
-        F.sum(sign * F.col("min") / 48).alias("weight")
-    )
-    home = games.select("season", "game_id", F.lit(HOME).alias("unknown"), F.lit(1.0).alias("weight"))
-    names = {"season": "system", "game_id": "row"}
-    solved = sparse_ridge(
-        minutes.unionByName(home).withColumnsRenamed(names),
-        games.withColumnsRenamed(names),
-        F.when(F.col("unknown") == HOME, 0.0).otherwise(penalty),
-    )
-    ratings = solved.where(F.col("unknown") != HOME).select(
-        F.col("system").alias("season"), F.col("unknown").cast("bigint").alias("player_id"), F.col("value").alias("rating")
+    on_floor = (F.col("min") > 0) & (F.col("min") <= 80)
+    game = Window.partitionBy("season", "game_id")
+    side = F.when(on_floor, F.col("is_home"))
+    used = rows.select(
+        "season", "game_id", "player_id", "team_id", "min", sign.alias("sign"), on_floor.alias("on_floor"),
+        F.coalesce(F.sum(sign * F.col("pts")).over(game), F.lit(0.0)).alias("margin"),
+        (F.min(side).over(game) != F.max(side).over(game)).alias("both_sides"),
+    ).where("on_floor and both_sides and game_id is not null").drop("on_floor", "both_sides").checkpoint()
+    players = used.groupBy("season", "player_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("min").alias("minutes"), F.mode("team_id", True).alias("team_id")
+    ).checkpoint()
+    cells = used.groupBy("season", "game_id", "player_id").agg(
+        F.first("margin").alias("target"), F.sum(F.col("sign") * F.col("min") / 48).alias("weight")
     )
-    counts = used.groupBy("season", "player_id").agg(F.count(F.lit(1)).alias("games"), F.sum("min").alias("minutes"))
-    return counts.join(ratings, ["season", "player_id"]).select("season", "player_id", "games", "minutes", "rating")
+    names = {"season": "system", "game_id": "row", "player_id": "unknown", "team_id": "near", "games": "cells"}
+    solved = sparse_ridge(cells.withColumnsRenamed(names), players.drop("minutes").withColumnsRenamed(names), penalty)
+    ratings = solved.withColumnsRenamed({"system": "season", "unknown": "player_id", "value": "rating"})
+    return players.join(ratings, ["season", "player_id"]).select("season", "player_id", "games", "minutes", "rating")
 
 
 def team_game_context(game_log: DataFrame) -> DataFrame:
