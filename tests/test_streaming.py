@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from courtstats.operators import dedupe
 from courtstats.plans import feed, profiles, stats, teams
 from courtstats.schemas import GAME_LOG_SCHEMA
 from courtstats.sources.tables import read_table, stream_table
@@ -59,6 +60,23 @@ def test_feed_tables_match_batch_across_restarts(spark, scratch):
     assert same(feed.game_log_validation(game_log), tables.latest(stream_feed.QUARANTINE))
 
 
+@pytest.mark.parametrize("name", ["game_log_current"])
+def test_streams_pick_current_rows_in_tasks_of_bounded_size(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
+    found = []
+
+    def counted(rows, *by):
+        latest = dedupe.latest_rows(rows, *by)
+        found.append((rows.count(), latest.rdd.getNumPartitions()))
+        return latest
+
+    monkeypatch.setattr(stream_feed, "latest_rows", counted)
+    stream = stream_table(spark, data_dir("sf0.001"), "game_log")
+    tables = stream_feed.maintain_feed_tables(stream, scratch, {name} & set(stream_feed.VIEWS))
+    assert found and all(8 < rows / 200 <= tasks for rows, tasks in found)
+    assert tables.latest(name).count() > 0
+
+
 def test_late_older_delivery_never_replaces_newer(spark, scratch):
     src = data_dir("sf0.001")
     landing = f"{scratch}/landing"
