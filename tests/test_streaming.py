@@ -60,7 +60,7 @@ def test_feed_tables_match_batch_across_restarts(spark, scratch):
     assert same(feed.game_log_validation(game_log), tables.latest(stream_feed.QUARANTINE))
 
 
-@pytest.mark.parametrize("name", ["game_log_current", "season_totals", "team_scores"])
+@pytest.mark.parametrize("name", ["game_log_current", "season_totals", "team_scores", "quarantine"])
 def test_streams_pick_current_rows_in_tasks_of_bounded_size(spark, scratch, monkeypatch, name):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
     found = []
