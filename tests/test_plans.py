@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
+from courtstats.operators import dedupe
 from courtstats.plans import extracts, feed, stats
 from courtstats.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.test_streaming import same
 
 
 def plan_text(df) -> str:
@@ -43,3 +47,14 @@ def test_history_read_prunes_to_one_version(spark, scratch):
     text = plan_text(one)
     assert "PartitionFilters: [isnotnull(snapshot_id" in text
     assert one.count() == table.read(table.versions()[0]).count()
+
+
+@pytest.mark.parametrize("report", [feed.career_highs])
+def test_reports_pick_current_rows_in_tasks_of_bounded_size(spark, monkeypatch, report):
+    log = read_table(spark, data_dir("sf0.001"), "game_log")
+    whole = report(log)
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
+    parts = report(log)
+    tasks = -(-log.count() // 200)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(parts)
+    assert same(whole, parts)
