@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from courtstats.operators import dedupe
-from courtstats.plans import extracts, feed, stats
+from courtstats.plans import extracts, feed, stats, teams
 from courtstats.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.test_streaming import same
@@ -49,7 +49,7 @@ def test_history_read_prunes_to_one_version(spark, scratch):
     assert one.count() == table.read(table.versions()[0]).count()
 
 
-@pytest.mark.parametrize("report", [feed.career_highs])
+@pytest.mark.parametrize("report", [feed.career_highs, teams.elo_team_ratings])
 def test_reports_pick_current_rows_in_tasks_of_bounded_size(spark, monkeypatch, report):
     log = read_table(spark, data_dir("sf0.001"), "game_log")
     whole = report(log)
