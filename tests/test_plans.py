@@ -58,3 +58,16 @@ def test_reports_pick_current_rows_in_tasks_of_bounded_size(spark, monkeypatch,
     tasks = -(-log.count() // 200)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(parts)
     assert same(whole, parts)
+
+
+@pytest.mark.parametrize("report", [feed.career_highs])
+def test_reports_group_current_rows_in_the_tasks_that_picked_them(spark, monkeypatch, report):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
+    text = plan_text(report(read_table(spark, data_dir("sf0.001"), "game_log")))
+    assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
+
+
+def test_the_pseudo_player_is_left_out_of_career_highs_before_the_shuffle(spark):
+    text = plan_text(feed.career_highs(read_table(spark, data_dir("sf0.001"), "game_log")))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert pushed and all("Not(EqualTo(player_id,39000000000))" in line for line in pushed)
