@@ -51,7 +51,7 @@ def team_game_context(game_log: DataFrame) -> DataFrame:
     Days of rest, games in the last seven days, share of games won by the team and by
     its opponent, and how many players of the team's last game are missing from this one's line-up.
     """
-    current = current_rows(game_log).select(*CONTEXT_COLUMNS).checkpoint()
+    current = current_rows(game_log, ["game_id"]).select(*CONTEXT_COLUMNS).checkpoint()
     own = sides(current).where(F.col("team_id").isNotNull()).select("game_id", "is_home", "team_id", "season", "game_date", "won")
     day = F.unix_date("game_date")
     earlier = Window.partitionBy("team_id", "season").orderBy(day)
@@ -91,7 +91,7 @@ def teammate_pairs(game_log: DataFrame) -> DataFrame:
     """
     home = F.col("is_home")
     on_floor = F.when(F.col("min").isNotNull(), F.col("player_id"))
-    games = current_rows(regular_season(game_log)).groupBy("game_id").agg(
+    games = current_rows(regular_season(game_log), ["game_id"]).groupBy("game_id").agg(
         F.max("season").alias("season"),
         F.coalesce(F.sum(F.when(home, F.col("pts")).otherwise(-F.col("pts"))), F.lit(0)).alias("margin"),
         (F.min("is_home") != F.max("is_home")).alias("both_sides"),

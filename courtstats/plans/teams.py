@@ -75,14 +75,14 @@ def sides(current: DataFrame) -> DataFrame:
 
 
 def team_game_scores(game_log: DataFrame) -> DataFrame:
-    return sides(current_rows(game_log)).select(
+    return sides(current_rows(game_log, ["game_id"])).select(
         "game_id", "is_home", "team_id", "opponent_team_id", "game_date", "season", "season_type", "won", "pts", "players"
     )
 
 
 def team_standings(game_log: DataFrame, teams: DataFrame) -> DataFrame:
     """Standings per team, season and season type, ranked inside the conference."""
-    s = sides(current_rows(game_log)).where(F.col("team_id").isNotNull())
+    s = sides(current_rows(game_log, ["game_id"])).where(F.col("team_id").isNotNull())
     rec = s.groupBy("team_id", "season", "season_type").agg(
         F.count(F.lit(1)).cast("int").alias("games"), F.count(F.when(F.col("won"), 1)).cast("int").alias("wins")
     )
@@ -99,7 +99,7 @@ def team_standings(game_log: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def head_to_head_records(game_log: DataFrame) -> DataFrame:
-    s = sides(current_rows(game_log)).where(F.col("team_id").isNotNull())
+    s = sides(current_rows(game_log, ["game_id"])).where(F.col("team_id").isNotNull())
     return s.groupBy("season", "team_id", "opponent_team_id").agg(
         F.count(F.lit(1)).cast("int").alias("games"),
         F.count(F.when(F.col("won"), 1)).cast("int").alias("wins"),
@@ -108,7 +108,7 @@ def head_to_head_records(game_log: DataFrame) -> DataFrame:
 
 
 def team_points_allowed(game_log: DataFrame) -> DataFrame:
-    s = sides(current_rows(game_log)).where(F.col("team_id").isNotNull())
+    s = sides(current_rows(game_log, ["game_id"])).where(F.col("team_id").isNotNull())
     against = F.when(F.col("opp_present"), F.col("opp_pts")).otherwise(F.lit(0).cast("bigint"))
     agg = s.groupBy("team_id", "season", "season_type").agg(
         F.count(F.lit(1)).cast("int").alias("games"),
@@ -127,7 +127,7 @@ def team_points_allowed(game_log: DataFrame) -> DataFrame:
 
 def rated_games(game_log: DataFrame, season_types: list[str]) -> DataFrame:
     """Games of the given season types whose two sides both have a team."""
-    g = games(current_rows(game_log))
+    g = games(current_rows(game_log, ["game_id"]))
     return g.where(
         F.col("h_team_id").isNotNull()
         & F.col("a_team_id").isNotNull()

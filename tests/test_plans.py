@@ -60,7 +60,7 @@ def test_reports_pick_current_rows_in_tasks_of_bounded_size(spark, monkeypatch,
     assert same(whole, parts)
 
 
-@pytest.mark.parametrize("report", [feed.career_highs])
+@pytest.mark.parametrize("report", [feed.career_highs, teams.elo_team_ratings, teams.team_game_scores])
 def test_reports_group_current_rows_in_the_tasks_that_picked_them(spark, monkeypatch, report):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
     text = plan_text(report(read_table(spark, data_dir("sf0.001"), "game_log")))
