@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtstats.functions.rates import guarded_ratio
-from courtstats.operators.dedupe import latest_rows
+from courtstats.operators.dedupe import in_bounded_tasks, latest_rows
 from courtstats.plans.feed import validate
 from courtstats.plans.teams import sides
 from courtstats.schemas import GAME_LOG_COLUMNS, GAME_LOG_SCHEMA, GAME_ROW_KEY
@@ -38,7 +38,7 @@ def season_totals(current: DataFrame) -> DataFrame:
 
 
 def side_scores(current: DataFrame) -> DataFrame:
-    return sides(current).select("game_id", "is_home", "team_id", "game_date", "pts")
+    return sides(in_bounded_tasks(current, ["game_id"])).select("game_id", "is_home", "team_id", "game_date", "pts")
 
 
 def quarantined(rows: DataFrame) -> DataFrame:

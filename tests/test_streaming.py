@@ -77,6 +77,15 @@ def test_streams_pick_current_rows_in_tasks_of_bounded_size(spark, scratch, monk
     assert tables.latest(name).count() > 0
 
 
+def test_stream_sums_team_scores_in_tasks_of_bounded_size(spark, monkeypatch):
+    current = feed.current_rows(read_table(spark, data_dir("sf0.001"), "game_log")).checkpoint()
+    whole = stream_feed.side_scores(current)
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
+    parts = stream_feed.side_scores(current)
+    assert parts.rdd.getNumPartitions() == -(-current.count() // 200) > 8
+    assert same(whole, parts)
+
+
 def test_late_older_delivery_never_replaces_newer(spark, scratch):
     src = data_dir("sf0.001")
     landing = f"{scratch}/landing"
