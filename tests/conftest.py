@@ -11,6 +11,9 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from courtstats.schemas import GAME_LOG_SCHEMA, TEAM_PSEUDO_PLAYER_ID
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -34,6 +37,27 @@ def spark():
     yield session
 
 
+def made_up_feed(spark):
+    """4,000 box-score rows of 200 games, made up for the tests; each game has a row of the pseudo-player."""
+    n = F.col("id")
+    known = {
+        "player_id": F.when(n % 20 == 0, TEAM_PSEUDO_PLAYER_ID).otherwise(n * 7 % 300),
+        "game_id": F.floor(n / 20),
+        "is_home": n % 2 == 0,
+        "team_id": n % 2 + 1,
+        "opponent_team_id": 2 - n % 2,
+        "game_date": F.date_add(F.lit("2024-01-01"), F.floor(n / 200).cast("int")),
+        "season": F.lit("2023-24"),
+        "season_type": F.lit("Regular Season"),
+        "won": n % 2 == 0,
+        "min": F.lit(20.0),
+        "pts": n % 31,
+        "ingested_at": F.lit("2024-06-01 00:00:00"),
+    }
+    cells = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in GAME_LOG_SCHEMA]
+    return spark.range(4000).select(*cells)
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")

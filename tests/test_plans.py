@@ -7,7 +7,7 @@ import pytest
 from courtstats.operators import dedupe
 from courtstats.plans import extracts, feed, stats, teams
 from courtstats.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, made_up_feed
 from tests.test_streaming import same
 
 
@@ -63,11 +63,12 @@ def test_reports_pick_current_rows_in_tasks_of_bounded_size(spark, monkeypatch,
 @pytest.mark.parametrize("report", [feed.career_highs, teams.elo_team_ratings, teams.team_game_scores])
 def test_reports_group_current_rows_in_the_tasks_that_picked_them(spark, monkeypatch, report):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
-    text = plan_text(report(read_table(spark, data_dir("sf0.001"), "game_log")))
+    text = plan_text(report(made_up_feed(spark)))
     assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
 
 
-def test_the_pseudo_player_is_left_out_of_career_highs_before_the_shuffle(spark):
-    text = plan_text(feed.career_highs(read_table(spark, data_dir("sf0.001"), "game_log")))
+def test_the_pseudo_player_is_left_out_of_career_highs_before_the_shuffle(spark, scratch):
+    made_up_feed(spark).write.parquet(f"{scratch}/game_log.parquet")
+    text = plan_text(feed.career_highs(read_table(spark, scratch, "game_log")))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and all("Not(EqualTo(player_id,39000000000))" in line for line in pushed)

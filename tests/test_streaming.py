@@ -14,7 +14,7 @@ from courtstats.schemas import GAME_LOG_SCHEMA
 from courtstats.sources.tables import read_table, stream_table
 from courtstats.streaming import extracts as stream_extracts
 from courtstats.streaming import feed as stream_feed
-from tests.conftest import data_dir
+from tests.conftest import data_dir, made_up_feed
 
 
 def land_in_pieces(src: str, table: str, dest: str, pieces: int, order: str, first: int = 0, last: int | None = None) -> None:
@@ -78,11 +78,11 @@ def test_streams_pick_current_rows_in_tasks_of_bounded_size(spark, scratch, monk
 
 
 def test_stream_sums_team_scores_in_tasks_of_bounded_size(spark, monkeypatch):
-    current = feed.current_rows(read_table(spark, data_dir("sf0.001"), "game_log")).checkpoint()
+    current = made_up_feed(spark)
     whole = stream_feed.side_scores(current)
     monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
     parts = stream_feed.side_scores(current)
-    assert parts.rdd.getNumPartitions() == -(-current.count() // 200) > 8
+    assert parts.rdd.getNumPartitions() == 20
     assert same(whole, parts)
 
 
